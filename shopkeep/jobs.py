@@ -18,6 +18,7 @@ from shopkeep.plans import generate, ingest, layout, maintenance, quality, repor
 from shopkeep.schema import LOAD_ORDER, TABLES
 from shopkeep.session import apply_job_conf, new_work_dir
 from shopkeep.sources import load_distinct, load_table
+from shopkeep.streaming import jobs as streams
 
 LOOKUP_CUSTOMER_ID = 5
 LOOKUP_PRODUCT_ID = 3
@@ -499,3 +500,42 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_landed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_job_conf(spark)
     return ingest.ingest(spark, data_dir, new_work_dir(spark, "ingest"))
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_job(spark, data_dir, label):
+    apply_job_conf(spark)
+    return new_work_dir(spark, label)
+
+
+def stream_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _stream_job(spark, data_dir, "stream-stock-levels")
+    return streams.stream_stock_levels(spark, os.path.join(data_dir, "stock_movements.parquet"), out)
+
+
+def stream_guarded_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _stream_job(spark, data_dir, "stream-guarded-stock")
+    (products,) = _t(spark, data_dir, "products")
+    return streams.stream_guarded_stock(
+        spark, os.path.join(data_dir, "stock_movements.parquet"), products, out)
+
+
+def stream_status_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _stream_job(spark, data_dir, "stream-status-audit")
+    (orders,) = _t(spark, data_dir, "shop_orders")
+    return streams.stream_status_audit(
+        spark, os.path.join(data_dir, "status_updates.parquet"), orders, out)
+
+
+def stream_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _stream_job(spark, data_dir, "stream-order-totals")
+    (orders,) = _t(spark, data_dir, "shop_orders")
+    return streams.stream_order_totals(
+        spark, os.path.join(data_dir, "order_lines.parquet"), orders, out)
+
+
+def stream_landed_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _stream_job(spark, data_dir, "stream-landed-movements")
+    return streams.stream_landed_movements(
+        spark, os.path.join(data_dir, "stock_movements.parquet"), out)

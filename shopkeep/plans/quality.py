@@ -349,19 +349,31 @@ def profile_columns(raw_tables: dict[str, DataFrame]) -> DataFrame:
     ).orderBy("table", "column")
 
 
-def approx_profile_columns(raw_tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
+def _sketch_input(df: DataFrame, column: str) -> Column:
+    """The column in a type the HLL sketch accepts (int, bigint or exact text)."""
+    dt = df.schema[column].dataType.simpleString()
+    if dt in ("int", "bigint", "string"):
+        return F.col(column)
+    if dt in ("smallint", "tinyint"):
+        return F.col(column).cast("int")
+    return F.col(column).cast("string")
+
+
+def approx_profile_columns(raw_tables: dict[str, DataFrame], lg_k: int = 14) -> DataFrame:
     """Column profile with estimated distinct counts, as planner statistics give them.
 
-    Rows and NULLs are exact.  Distinct counts come from HyperLogLog++ sketches
-    (relative standard deviation ``rsd``), computed in a single pass per table without
-    shuffling values.  The commonest-value share comes from per-value counts.
+    Rows and NULLs are exact.  Distinct counts come from mergeable HyperLogLog sketches
+    (2^lg_k buckets, about 0.8% relative error at the default) built in one pass per
+    table without shuffling values.  The commonest-value share comes from per-value
+    counts, combined map-side.
     """
     parts = []
     for t, df in raw_tables.items():
         exprs = [F.count(F.lit(1)).alias("__rows")]
         for c in df.columns:
             exprs.append(F.count(F.col(c)).alias(f"nn__{c}"))
-            exprs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"ad__{c}"))
+            exprs.append(F.hll_sketch_estimate(
+                F.hll_sketch_agg(_sketch_input(df, c), lg_k)).alias(f"ad__{c}"))
         wide = df.agg(*exprs)
         stack = F.explode(F.array(*[F.struct(
             F.lit(c).alias("column"), F.col(f"nn__{c}").alias("nonnull"),
