@@ -115,7 +115,7 @@ def order_line_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
     (movements,) = _t(spark, data_dir, "stock_movements")
-    return reports.stock_balance_history(movements)
+    return reports.stock_balance_history(movements, load_table(spark, data_dir, "stock_movements"))
 
 
 # ---------------------------------------------------------------- lookups
@@ -250,7 +250,8 @@ def reconcile_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_movement_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the ledger as one batch; new stock is written only if it is accepted."""
     products, movements = _t(spark, data_dir, "products", "stock_movements")
-    result = _write_read(spark, maintenance.apply_movement_batch(products, movements),
+    raw = load_table(spark, data_dir, "stock_movements")
+    result = _write_read(spark, maintenance.apply_movement_batch(products, movements, raw),
                          "movement-batch", "batch")
     accepted = result.agg(F.coalesce(F.min(F.col("accepted").cast("int")), F.lit(1))).first()[0]
     if accepted == 1:
@@ -279,7 +280,8 @@ def apply_movements_each(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_from_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     updates, orders = _t(spark, data_dir, "status_updates", "shop_orders")
-    return maintenance.audit_from_updates(updates, orders)
+    raw = load_table(spark, data_dir, "status_updates")
+    return maintenance.audit_from_updates(updates, orders, raw)
 
 
 def audit_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,7 +311,8 @@ def expire_pending_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     updates, orders = _t(spark, data_dir, "status_updates", "shop_orders")
-    audit = maintenance.audit_from_updates(updates, orders)
+    raw = load_table(spark, data_dir, "status_updates")
+    audit = maintenance.audit_from_updates(updates, orders, raw)
     return maintenance.order_history(audit, HISTORY_ORDER_ID)
 
 
@@ -322,7 +325,8 @@ def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     (reviews,) = _t(spark, data_dir, "reviews")
     ids = maintenance.assign_ids(reviews.select("review_id", "reviewed_at"),
-                                 ["reviewed_at", "review_id"])
+                                 ["reviewed_at", "review_id"],
+                                 sample=load_table(spark, data_dir, "reviews"))
     return ids.select("review_id", "new_id")
 
 
@@ -348,7 +352,7 @@ def delete_restrict_check(spark: SparkSession, data_dir: str) -> DataFrame:
                                              "stock_movements", "reviews")
     keys = products.where(F.col("active") == F.lit(False)).select("product_id")
     blockers = maintenance.delete_restrict_blockers(
-        keys, {"order_lines": lines, "stock_movements": movements})
+        keys, {"order_lines": (lines, "product_id"), "stock_movements": (movements, "product_id")})
     blockers = _write_read(spark, blockers, "delete-restrict", "blockers")
     if blockers.limit(1).count() == 0:
         work = new_work_dir(spark, "delete-products")

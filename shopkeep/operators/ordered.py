@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopkeep.session import default_parallelism
+from shopkeep.session import checkpoint_root, default_parallelism
 
 _KEY = "__order_key"
 _CHUNK = "__chunk"
@@ -53,17 +53,22 @@ def chunk_count(df: DataFrame, chunks: int | None) -> int:
     return max(1, min(int(n), MAX_CHUNKS))
 
 
-def with_chunks(df: DataFrame, key: Column, chunks: int) -> DataFrame:
+def with_chunks(df: DataFrame, key: Column, chunks: int,
+                sample: DataFrame | None = None) -> DataFrame:
     """Add a chunk number that grows with ``key``, from approximate global quantiles.
 
     One pass computes the quantiles (a few numbers reach the driver); a binary search
-    per row assigns the chunk.  With one chunk nothing is scanned.
+    per row assigns the chunk.  The quantiles only balance the chunks, so they may come
+    from ``sample``: any DataFrame on which ``key`` can be evaluated, typically the
+    plain table scan under a de-duplicated input, which avoids re-running the input's
+    shuffles.  With one chunk nothing is scanned.
     """
     keyed = df.withColumn(_KEY, key)
     if chunks <= 1:
         return keyed.withColumn(_CHUNK, F.lit(0))
     probs = [i / chunks for i in range(1, chunks)]
-    cuts = keyed.approxQuantile(_KEY, probs, 0.5 / chunks)
+    source = keyed if sample is None else sample.select(key.alias(_KEY))
+    cuts = source.approxQuantile(_KEY, probs, 0.5 / chunks)
     inner = sorted({c for c in cuts if c not in (float("inf"), float("-inf"))})
     if not inner:
         return keyed.withColumn(_CHUNK, F.lit(0))
@@ -75,7 +80,7 @@ def with_chunks(df: DataFrame, key: Column, chunks: int) -> DataFrame:
 
 def running_total(df: DataFrame, value, partition_by: list[str], order_by: list,
                   out: str = "running", chunk_key: Column | None = None,
-                  chunks: int | None = None) -> DataFrame:
+                  chunks: int | None = None, sample: DataFrame | None = None) -> DataFrame:
     """Add ``out`` = sum of ``value`` over the rows of the same partition up to this one.
 
     ``order_by`` must order the rows of a partition uniquely (ROWS frame).  The chunk
@@ -85,7 +90,7 @@ def running_total(df: DataFrame, value, partition_by: list[str], order_by: list,
     if chunk_key is None:
         chunk_key = numeric_order_key(df, order_by[0])
     val = _col(value)
-    base = with_chunks(df.withColumn("__value", val), chunk_key, chunk_count(df, chunks))
+    base = with_chunks(df.withColumn("__value", val), chunk_key, chunk_count(df, chunks), sample)
     inner = (Window.partitionBy(*partition_by, _CHUNK).orderBy(*order_cols)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = base.withColumn("__local", F.sum("__value").over(inner))
@@ -107,12 +112,12 @@ def running_total(df: DataFrame, value, partition_by: list[str], order_by: list,
 
 def previous_value(df: DataFrame, value: str, partition_by: list[str], order_by: list,
                    out: str = "previous", chunk_key: Column | None = None,
-                   chunks: int | None = None) -> DataFrame:
+                   chunks: int | None = None, sample: DataFrame | None = None) -> DataFrame:
     """Add ``out`` = ``value`` of the previous row of the same partition (NULL for the first)."""
     order_cols = [_col(c) for c in order_by]
     if chunk_key is None:
         chunk_key = numeric_order_key(df, order_by[0])
-    base = with_chunks(df, chunk_key, chunk_count(df, chunks))
+    base = with_chunks(df, chunk_key, chunk_count(df, chunks), sample)
     inner = Window.partitionBy(*partition_by, _CHUNK).orderBy(*order_cols)
     local = (base.withColumn("__lag", F.lag(value).over(inner))
              .withColumn("__pos", F.row_number().over(inner)))
@@ -133,14 +138,15 @@ def previous_value(df: DataFrame, value: str, partition_by: list[str], order_by:
 
 
 def dense_ids(df: DataFrame, order_by: list, out: str = "new_id", start: int = 1,
-              chunks: int | None = None) -> DataFrame:
+              chunks: int | None = None, sample: DataFrame | None = None) -> DataFrame:
     """Number rows start, start+1, ... in ``order_by`` order, with no gaps or repeats.
 
     ``order_by`` must be a unique ordering.  Each chunk numbers its rows locally and the
     per-chunk counts (one number per chunk) shift them, so no single task sees all rows
     and the numbers do not depend on partitioning.
     """
-    numbered = running_total(df, F.lit(1).cast("bigint"), [], order_by, out=out, chunks=chunks)
+    numbered = running_total(df, F.lit(1).cast("bigint"), [], order_by, out=out, chunks=chunks,
+                             sample=sample)
     if start != 1:
         numbered = numbered.withColumn(out, F.col(out) + F.lit(start - 1))
     return numbered
@@ -155,6 +161,11 @@ def rank_desc(df: DataFrame, partition_by: list[str], value: str, out: str = "ra
     partition holding most rows never meets a single task.
     """
     counts = df.groupBy(*partition_by, value).agg(F.count(F.lit(1)).alias("__n"))
+    if chunk_count(df, chunks) > 1:
+        # The value counts are read twice (chunk boundaries, then ranks): keep them in
+        # the checkpoint folder instead of recomputing their upstream.
+        checkpoint_root(df.sparkSession)
+        counts = counts.checkpoint(eager=True)
     key = numeric_order_key(counts, value, descending=True)
     ordered = running_total(counts, "__n", partition_by,
                             [F.col(value).desc_nulls_first()], out="__upto",

@@ -74,7 +74,8 @@ def _batch_rows(products: DataFrame, movements: DataFrame) -> DataFrame:
     return good.select("movement_id", "product_id", "delta", "opening")
 
 
-def apply_movement_batch(products: DataFrame, movements: DataFrame) -> DataFrame:
+def apply_movement_batch(products: DataFrame, movements: DataFrame,
+                         sample: DataFrame | None = None) -> DataFrame:
     """All-or-nothing application of a movement batch to stored stock.
 
     Balances run in movement_id order from the stored stock.  One row per product with
@@ -84,7 +85,8 @@ def apply_movement_batch(products: DataFrame, movements: DataFrame) -> DataFrame
     batch is still summed in parallel.
     """
     rows = _batch_rows(products, movements)
-    run = running_total(rows, "delta", ["product_id"], ["movement_id"], out="moved")
+    run = running_total(rows, "delta", ["product_id"], ["movement_id"], out="moved",
+                        sample=sample)
     run = run.withColumn("balance", F.col("opening") + F.col("moved"))
     per = run.groupBy("product_id").agg(
         F.first("opening").alias("opening"),
@@ -137,7 +139,8 @@ def valid_status_updates(updates: DataFrame, orders: DataFrame) -> DataFrame:
             .join(orders.select("order_id"), "order_id", "left_semi"))
 
 
-def audit_from_updates(updates: DataFrame, orders: DataFrame) -> DataFrame:
+def audit_from_updates(updates: DataFrame, orders: DataFrame,
+                       sample: DataFrame | None = None) -> DataFrame:
     """One audit row per status change in the log of status writes.
 
     Per order, writes are taken in update_id order; the first is the opening status;
@@ -145,7 +148,8 @@ def audit_from_updates(updates: DataFrame, orders: DataFrame) -> DataFrame:
     """
     valid = valid_status_updates(updates, orders).select(
         "update_id", "order_id", "status", "recorded_at")
-    with_prev = previous_value(valid, "status", ["order_id"], ["update_id"], out="old_status")
+    with_prev = previous_value(valid, "status", ["order_id"], ["update_id"], out="old_status",
+                               sample=sample)
     changes = with_prev.where(F.col("old_status").isNotNull()
                               & (F.col("old_status") != F.col("status")))
     return changes.select("update_id", "order_id", "old_status",
@@ -221,9 +225,10 @@ def apply_defaults(batch: DataFrame, table: str, as_of) -> DataFrame:
     return batch.select(*cols)
 
 
-def assign_ids(df: DataFrame, order_by: list, out: str = "new_id", start: int = 1) -> DataFrame:
+def assign_ids(df: DataFrame, order_by: list, out: str = "new_id", start: int = 1,
+               sample: DataFrame | None = None) -> DataFrame:
     """Dense surrogate ids start.. in a fixed order (no gaps, no repeats)."""
-    return dense_ids(df, order_by, out=out, start=start)
+    return dense_ids(df, order_by, out=out, start=start, sample=sample)
 
 
 def delete_orders_cascade(tables: dict[str, DataFrame], keys: DataFrame):
@@ -257,14 +262,21 @@ def delete_orders_cascade(tables: dict[str, DataFrame], keys: DataFrame):
     return new, out.select("table", F.col("row_id").cast("bigint"), "action")
 
 
-def delete_restrict_blockers(keys: DataFrame, children: dict[str, DataFrame]) -> DataFrame:
-    """(product_id, child_table, blocking_rows) for each RESTRICT child still referencing."""
+def delete_restrict_blockers(keys: DataFrame, children: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Rows that block deleting ``keys`` under RESTRICT foreign keys.
+
+    ``keys`` has one column, the parent id; ``children`` maps a child table name to the
+    child DataFrame and its referencing column.  One row per key and child table with at
+    least one referencing row: key, child_table, blocking_rows.  Any row refuses the
+    whole delete.
+    """
+    key = keys.columns[0]
     parts = []
-    for name, df in children.items():
-        blocking = df.join(keys, "product_id", "left_semi").groupBy("product_id").agg(
+    for name, (df, column) in children.items():
+        refs = df.select(F.col(column).alias(key))
+        blocking = refs.join(keys, key, "left_semi").groupBy(key).agg(
             F.count(F.lit(1)).cast("bigint").alias("blocking_rows"))
-        parts.append(blocking.select("product_id", F.lit(name).alias("child_table"),
-                                     "blocking_rows"))
+        parts.append(blocking.select(key, F.lit(name).alias("child_table"), "blocking_rows"))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -165,12 +165,17 @@ def row_counts(raw_tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def dangling_categories(categories: DataFrame) -> DataFrame:
+    """Categories whose parent_id names no category."""
+    ids = categories.select(F.col("category_id").alias("parent_id"))
+    return (categories.where(F.col("parent_id").isNotNull())
+            .join(ids, "parent_id", "left_anti")
+            .select("category_id", F.lit("dangling").alias("issue")))
+
+
 def hierarchy_violations(categories: DataFrame) -> DataFrame:
     """Categories with a missing parent ('dangling') or unreachable from any root."""
-    ids = categories.select(F.col("category_id").alias("parent_id"))
-    dangling = (categories.where(F.col("parent_id").isNotNull())
-                .join(ids, "parent_id", "left_anti")
-                .select("category_id", F.lit("dangling").alias("issue")))
+    dangling = dangling_categories(categories)
     reached = reachable_categories(categories).select("category_id")
     unreachable = (categories.select("category_id")
                    .join(reached, "category_id", "left_anti")
@@ -271,8 +276,7 @@ def integrity_suite(tables: dict[str, DataFrame], raw_tables: dict[str, DataFram
     t = tables
     empty_tables = row_counts(raw_tables).where(F.col("rows") == 0).agg(
         F.count(F.lit(1)).alias("v"))
-    hierarchy = hierarchy_violations(t["categories"]).where(
-        F.col("issue") == "dangling").agg(F.count(F.lit(1)).alias("v"))
+    hierarchy = dangling_categories(t["categories"]).agg(F.count(F.lit(1)).alias("v"))
     margin = cost_not_below_price(t["products"]).agg(F.count(F.lit(1)).alias("v"))
     spread = key_spread(t["products"], t["shop_orders"])
     prod = spread.where(F.col("spread") == "products_over_categories").agg(

@@ -16,6 +16,7 @@ from shopkeep.functions.enums import enum_sort_keys
 from shopkeep.operators.joins import broadcast_if_small
 from shopkeep.operators.ordered import rank_desc, running_total
 from shopkeep.schema import ORDER_STATUS, PAYMENT_STATUS
+from shopkeep.session import checkpoint_root
 
 SUM = money.SUM_TYPE
 
@@ -37,11 +38,14 @@ SELECT category_id, name, parent_id, CAST(level AS INT) AS level, path, ancestor
 def reachable_categories(categories: DataFrame) -> DataFrame:
     """Every category reachable from a root, with level, breadcrumb path and ancestors.
 
-    ``ancestors`` lists the ids from the root down to the category itself.
+    ``ancestors`` lists the ids from the root down to the category itself.  The walk
+    runs one join per tree level; its result is checkpointed so that callers reading it
+    several times do not repeat the walk.
     """
     spark = categories.sparkSession
     cats = categories.select("category_id", "name", "parent_id")
-    return spark.sql(_TREE_SQL, categories=cats)
+    checkpoint_root(spark)
+    return spark.sql(_TREE_SQL, categories=cats).checkpoint(eager=True)
 
 
 def category_tree(categories: DataFrame) -> DataFrame:
@@ -242,15 +246,16 @@ def counted_movements(movements: DataFrame) -> DataFrame:
                         .otherwise(-F.col("quantity")).cast("bigint")))
 
 
-def stock_balance_history(movements: DataFrame) -> DataFrame:
+def stock_balance_history(movements: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     """Running balance of each product after every movement, by (moved_at, movement_id).
 
     Starts from 0 and never rejects.  The running sum is chunked by time so a product
-    holding much of the ledger is still summed in parallel.
+    holding much of the ledger is still summed in parallel; ``sample`` (for instance the
+    raw ledger scan) supplies the chunk boundaries.
     """
     counted = counted_movements(movements).select("movement_id", "product_id", "moved_at", "delta")
     hist = running_total(counted, "delta", ["product_id"], ["moved_at", "movement_id"],
-                         out="balance")
+                         out="balance", sample=sample)
     return hist.select("movement_id", "product_id", "moved_at", "delta",
                        F.col("balance").cast("bigint").alias("balance"))
 
