@@ -57,6 +57,9 @@ def uniform_money(seed: int, tag: str, lo_cents: int, hi_cents: int, *keys) -> C
 
 
 def instant_within(seed: int, tag: str, start: Column, seconds: int, *keys) -> Column:
-    """``start`` shifted forward by a uniform number of whole seconds in [0, seconds)."""
+    """``start`` shifted forward by a uniform number of whole seconds in [0, seconds).
+
+    The shift is added in microseconds, so a start with a fraction of a second keeps it.
+    """
     offset = F.floor(uniform(seed, tag, *keys) * F.lit(seconds)).cast("bigint")
-    return F.timestamp_seconds(F.unix_seconds(start) + offset)
+    return F.timestamp_micros(F.unix_micros(start) + offset * F.lit(1_000_000))

@@ -435,11 +435,10 @@ def seed_shop_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = {n: load_distinct(spark, data_dir, n).count()
               for n in ["customers", "products", "shop_orders"]}
     root = new_work_dir(spark, "seed-shop")
-    tables = build_shop(spark, counts["customers"], counts["products"], counts["shop_orders"],
-                        SEED, AS_OF)
-    layout.full_refresh(tables, root)
+    build_shop(spark, counts["customers"], counts["products"], counts["shop_orders"],
+               SEED, AS_OF, out_root=root)
     parts = [spark.read.parquet(os.path.join(root, n)).agg(F.count(F.lit(1)).alias("rows"))
-             .select(F.lit(n).alias("table"), "rows") for n in LOAD_ORDER if n in tables]
+             .select(F.lit(n).alias("table"), "rows") for n in LOAD_ORDER]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -447,20 +446,34 @@ def seed_shop_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_shop(spark: SparkSession, customers: int, products: int, orders: int,
-               seed: int = SEED, as_of: str = AS_OF) -> dict[str, DataFrame]:
-    """All generated tables, parents first; totals are recomputed before payments."""
-    cats = generate.gen_categories(spark, as_of)
-    custs = generate.gen_customers(spark, customers, seed, as_of)
-    prods = generate.gen_products(spark, products, cats, seed, as_of)
-    ords = generate.gen_orders(spark, orders, custs, seed, as_of)
-    lines = generate.gen_order_lines(ords, prods, seed)
-    ords = generate.recompute_totals(ords, lines)
-    pays = generate.derive_payments(ords, seed)
+               seed: int = SEED, as_of: str = AS_OF,
+               out_root: str | None = None) -> dict[str, DataFrame]:
+    """All generated tables, parents first; totals are recomputed before payments.
+
+    With ``out_root`` every table replaces ``out_root/<table>`` as soon as it is made,
+    and children are generated from the written parents, so no step re-runs the plans
+    of the steps before it.
+    """
+    def keep(name, df):
+        if out_root is None:
+            return df
+        path = os.path.join(out_root, name)
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    cats = keep("categories", generate.gen_categories(spark, as_of))
+    custs = keep("customers", generate.gen_customers(spark, customers, seed, as_of))
+    prods = keep("products", generate.gen_products(spark, products, cats, seed, as_of))
+    draft = keep("draft_orders", generate.gen_orders(spark, orders, custs, seed, as_of))
+    lines = keep("order_lines", generate.gen_order_lines(draft, prods, seed))
+    ords = keep("shop_orders", generate.recompute_totals(draft, lines))
+    pays = keep("payments", generate.derive_payments(ords, seed))
     exits = generate.derive_stock_exits(ords, lines)
     restocks = generate.gen_restocks(prods, seed, as_of)
-    moves = exits.unionByName(restocks).withColumn("recorded_at", F.col("moved_at"))
-    revs = generate.derive_reviews(ords, lines, seed)
-    log = generate.gen_status_log(ords)
+    moves = keep("stock_movements",
+                 exits.unionByName(restocks).withColumn("recorded_at", F.col("moved_at")))
+    revs = keep("reviews", generate.derive_reviews(ords, lines, seed))
+    log = keep("status_updates", generate.gen_status_log(ords))
     return {"categories": cats, "customers": custs, "products": prods, "shop_orders": ords,
             "order_lines": lines, "payments": pays, "stock_movements": moves,
             "reviews": revs, "status_updates": log}

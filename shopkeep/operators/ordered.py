@@ -13,6 +13,7 @@ key (boundaries from an approximate quantile pass), compute the window inside ev
 
 The chunk boundaries only balance the work; results never depend on them.  Rows tied
 on the order key fall into the same chunk, so the order inside chunks is the full order.
+Inputs that Catalyst estimates as small skip the chunking and run a plain window.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopkeep.operators.sizing import chunk_threshold, estimated_bytes
 from shopkeep.session import checkpoint_root, default_parallelism
 
 _KEY = "__order_key"
@@ -49,8 +51,13 @@ def numeric_order_key(df: DataFrame, col: str, descending: bool = False) -> Colu
 
 
 def chunk_count(df: DataFrame, chunks: int | None) -> int:
-    n = chunks if chunks is not None else default_parallelism(df.sparkSession)
-    return max(1, min(int(n), MAX_CHUNKS))
+    """Chunks to cut each key into: as asked, else one per shuffle partition for inputs
+    estimated above ``shopkeep.chunk.minBytes`` and a single chunk (a plain window) below."""
+    if chunks is None:
+        if estimated_bytes(df) < chunk_threshold(df):
+            return 1
+        chunks = default_parallelism(df.sparkSession)
+    return max(1, min(int(chunks), MAX_CHUNKS))
 
 
 def with_chunks(df: DataFrame, key: Column, chunks: int,
