@@ -11,6 +11,13 @@ def is_label(col: Column, labels: list[str]) -> Column:
     return col.isin(*labels)
 
 
+def as_enum(col: Column, labels: list[str], name: str = "value") -> Column:
+    """The value itself when NULL or a label; otherwise the query fails with an error
+    naming the bad value (a strict cast to an enum type)."""
+    return F.when(col.isNull() | col.isin(*labels), col).otherwise(
+        F.raise_error(F.concat(F.lit(f"invalid {name}: "), col)))
+
+
 def enum_position(col: Column, labels: list[str]) -> Column:
     """1-based declaration position of the value; NULL for values outside the enum."""
     pos = F.array_position(F.array(*[F.lit(v) for v in labels]), col)

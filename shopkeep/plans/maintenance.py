@@ -93,11 +93,20 @@ def apply_movement_batch(products: DataFrame, movements: DataFrame,
         (F.first("opening") + F.sum("delta")).alias("closing"),
         F.min("balance").alias("lowest"),
         F.min(F.when(F.col("balance") < 0, F.col("movement_id"))).alias("first_overdraw_id"))
-    verdict = per.agg(F.count("first_overdraw_id").alias("overdraws")).select(
-        (F.col("overdraws") == 0).alias("accepted"))
-    return per.crossJoin(F.broadcast(verdict)).select(
+    per = per.select(
         "product_id", F.col("opening").cast("bigint"), F.col("closing").cast("bigint"),
-        F.col("lowest").cast("bigint"), F.col("first_overdraw_id").cast("bigint"), "accepted")
+        F.col("lowest").cast("bigint"), F.col("first_overdraw_id").cast("bigint"))
+    return with_batch_verdict(per)
+
+
+def with_batch_verdict(per_product: DataFrame) -> DataFrame:
+    """Add ``accepted``: true in every row when no product ever went below zero.
+
+    The verdict is one number (the count of overdrawn products) brought to the driver,
+    like a scalar subquery, and attached as a literal.
+    """
+    overdraws = per_product.where(F.col("first_overdraw_id").isNotNull()).limit(1).count()
+    return per_product.withColumn("accepted", F.lit(overdraws == 0))
 
 
 def apply_movements_each(products: DataFrame, movements: DataFrame) -> DataFrame:
@@ -191,14 +200,33 @@ def current_order_status(orders: DataFrame, updates: DataFrame) -> DataFrame:
 def expire_pending_orders(orders: DataFrame, cutoff, as_of) -> tuple[DataFrame, DataFrame]:
     """Cancel orders still pending before ``cutoff``; returns (orders, audit rows)."""
     hit = (F.col("status") == "pending") & (F.col("ordered_at") < _ts(cutoff))
-    updated = orders.withColumn("changed", F.coalesce(hit, F.lit(False))).withColumn(
-        "status", F.when(F.col("changed"), F.lit("cancelled")).otherwise(F.col("status")))
+    marked = orders.withColumn("changed", F.coalesce(hit, F.lit(False)))
+    updated = update_where(marked, {"status": "cancelled"}, F.col("changed"))
     audit = updated.where("changed").select(
         "order_id", F.lit("pending").alias("old_status"),
         F.lit("cancelled").alias("new_status"), _ts(as_of).alias("changed_at"))
     return updated, audit
 
 
+def update_where(df: DataFrame, values: dict, cond=None) -> DataFrame:
+    """``UPDATE df SET col = value, ... [WHERE cond]`` as one projection.
+
+    ``values`` maps column names to new values (columns or literals); rows where
+    ``cond`` is not true keep their values.  Column types are kept.
+    """
+    cols = []
+    for field in df.schema.fields:
+        if field.name in values:
+            new = values[field.name]
+            new = new if isinstance(new, F.Column) else F.lit(new)
+            hit = F.lit(True) if cond is None else F.coalesce(cond, F.lit(False))
+            cols.append(F.when(hit, new.cast(field.dataType)).otherwise(F.col(field.name))
+                        .alias(field.name))
+        else:
+            cols.append(F.col(field.name))
+    return df.select(*cols)
+
+
 def order_history(audit: DataFrame, order_id: int) -> DataFrame:
     """One order's status transitions, newest first."""
     return audit.where(F.col("order_id") == F.lit(order_id)).orderBy(F.desc("update_id"))
@@ -296,9 +324,8 @@ def soft_delete_products(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Mark products that appear on no order line inactive; nothing else changes."""
     sold = lines.select("product_id").distinct().withColumn("sold", F.lit(True))
     out = products.join(sold, "product_id", "left")
-    return out.withColumn(
-        "active", F.when(F.col("sold").isNull(), F.lit(False)).otherwise(F.col("active"))
-    ).select(*TABLES["products"].fieldNames())
+    return update_where(out, {"active": False}, F.col("sold").isNull()).select(
+        *TABLES["products"].fieldNames())
 
 
 def first_per_group(df: DataFrame, group: list[str], order: list[str]) -> DataFrame:

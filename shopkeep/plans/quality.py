@@ -245,12 +245,17 @@ def reviews_without_purchase(reviews: DataFrame, orders: DataFrame, lines: DataF
 
 
 def exits_match_lines(movements: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row: stock exits, order lines, and whether the two counts are equal."""
-    exits = movements.where(F.col("kind") == "out").agg(F.count(F.lit(1)).alias("exits"))
-    n_lines = lines.agg(F.count(F.lit(1)).alias("lines"))
-    return exits.crossJoin(n_lines).select(
-        F.col("exits").cast("bigint"), F.col("lines").cast("bigint"),
-        (F.col("exits") == F.col("lines")).alias("matches"))
+    """One row: stock exits, order lines, and whether the two counts are equal.
+
+    Both counts come from one union scanned once, each side tagged by its origin.
+    """
+    exits = movements.where(F.col("kind") == "out").select(F.lit(1).alias("is_exit"))
+    tagged = exits.unionByName(lines.select(F.lit(0).alias("is_exit")))
+    counts = tagged.agg(F.sum("is_exit").alias("exits"), F.count_if(F.col("is_exit") == 0).alias("lines"))
+    return counts.select(
+        F.coalesce(F.col("exits"), F.lit(0)).cast("bigint").alias("exits"),
+        F.col("lines").cast("bigint").alias("lines"),
+        (F.coalesce(F.col("exits"), F.lit(0)) == F.col("lines")).alias("matches"))
 
 
 def negative_stock(reconciled: DataFrame) -> DataFrame:

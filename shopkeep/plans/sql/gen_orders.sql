@@ -12,5 +12,5 @@ WITH c AS (SELECT customer_id, row_number() OVER (ORDER BY customer_id) AS ordin
 SELECT CAST(d.order_id AS BIGINT) AS order_id, c.customer_id,
        ['pending', 'paid', 'shipped', 'delivered', 'cancelled'][CAST(floor(us * 5) AS INTEGER) + 1] AS status,
        CAST(0 AS DECIMAL(10,2)) AS total,
-       TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVAL 365 DAY + to_seconds(CAST(floor(ut * 365 * 86400) AS BIGINT)) AS ordered_at
+       TIMESTAMPTZ '2025-01-01 00:00:00+00' - to_seconds(365 * 86400) + to_seconds(CAST(floor(ut * 365 * 86400) AS BIGINT)) AS ordered_at
 FROM d JOIN c ON d.ordinal = c.ordinal

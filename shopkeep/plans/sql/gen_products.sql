@@ -16,5 +16,5 @@ WITH ids AS (SELECT unnest(generate_series(1, (SELECT count(DISTINCT product_id)
 SELECT CAST(product_id AS BIGINT) AS product_id, 'SKU-' || printf('%05d', product_id) AS sku,
        'Product ' || CAST(product_id AS VARCHAR) AS name, category_id, price,
        CAST(round(price * factor, 2) AS DECIMAL(10,2)) AS cost, stock, active,
-       TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVAL 600 DAY + to_seconds(offset_s) AS created_at
+       TIMESTAMPTZ '2025-01-01 00:00:00+00' - to_seconds(600 * 86400) + to_seconds(offset_s) AS created_at
 FROM d

@@ -139,3 +139,20 @@ def test_apply_defaults_fills_only_omitted_columns(spark, t):
     assert {r["stock"] for r in out} == {0}
     assert {r["active"] for r in out} == {None}
     assert {r["created_at"] for r in out} == {datetime(2025, 1, 1)}
+
+
+def test_update_where_keeps_unmatched_rows(t):
+    out = maintenance.update_where(t["products"], {"stock": 1, "active": False},
+                                   F.col("category_id") == 3)
+    got = {r["product_id"]: (r["stock"], r["active"]) for r in out.collect()}
+    assert got == {1: (5, True), 2: (7, True), 3: (0, True), 4: (1, False)}
+
+
+def test_strict_enum_cast_fails_on_bad_label(spark):
+    from shopkeep.functions.enums import as_enum
+    from shopkeep.schema import ORDER_STATUS
+    ok = spark.createDataFrame([("paid",), (None,)], "s string")
+    assert [r[0] for r in ok.select(as_enum(F.col("s"), ORDER_STATUS)).collect()] == ["paid", None]
+    bad = spark.createDataFrame([("Paid",)], "s string")
+    with pytest.raises(Exception):
+        bad.select(as_enum(F.col("s"), ORDER_STATUS)).collect()
