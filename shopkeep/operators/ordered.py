@@ -94,10 +94,15 @@ def running_total(df: DataFrame, value, partition_by: list[str], order_by: list,
     key defaults to the first order column; it must not decrease along ``order_by``.
     """
     order_cols = [_col(c) for c in order_by]
+    n_chunks = chunk_count(df, chunks)
+    if n_chunks == 1:
+        frame = (Window.partitionBy(*partition_by).orderBy(*order_cols)
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return df.withColumn(out, F.sum(_col(value)).over(frame))
     if chunk_key is None:
         chunk_key = numeric_order_key(df, order_by[0])
     val = _col(value)
-    base = with_chunks(df.withColumn("__value", val), chunk_key, chunk_count(df, chunks), sample)
+    base = with_chunks(df.withColumn("__value", val), chunk_key, n_chunks, sample)
     inner = (Window.partitionBy(*partition_by, _CHUNK).orderBy(*order_cols)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = base.withColumn("__local", F.sum("__value").over(inner))
@@ -122,9 +127,13 @@ def previous_value(df: DataFrame, value: str, partition_by: list[str], order_by:
                    chunks: int | None = None, sample: DataFrame | None = None) -> DataFrame:
     """Add ``out`` = ``value`` of the previous row of the same partition (NULL for the first)."""
     order_cols = [_col(c) for c in order_by]
+    n_chunks = chunk_count(df, chunks)
+    if n_chunks == 1:
+        return df.withColumn(out, F.lag(value).over(
+            Window.partitionBy(*partition_by).orderBy(*order_cols)))
     if chunk_key is None:
         chunk_key = numeric_order_key(df, order_by[0])
-    base = with_chunks(df, chunk_key, chunk_count(df, chunks), sample)
+    base = with_chunks(df, chunk_key, n_chunks, sample)
     inner = Window.partitionBy(*partition_by, _CHUNK).orderBy(*order_cols)
     local = (base.withColumn("__lag", F.lag(value).over(inner))
              .withColumn("__pos", F.row_number().over(inner)))
@@ -165,18 +174,21 @@ def rank_desc(df: DataFrame, partition_by: list[str], value: str, out: str = "ra
 
     The rank is 1 + the number of rows ordered strictly before the row's value, so it is
     computed from counts per distinct value and a running total over those counts; a
-    partition holding most rows never meets a single task.
+    partition holding most rows never meets a single task.  Inputs estimated small use
+    the plain window.
     """
+    if chunk_count(df, chunks) == 1:
+        return df.withColumn(out, F.rank().over(
+            Window.partitionBy(*partition_by).orderBy(F.col(value).desc_nulls_first())))
     counts = df.groupBy(*partition_by, value).agg(F.count(F.lit(1)).alias("__n"))
-    if chunk_count(df, chunks) > 1:
-        # The value counts are read twice (chunk boundaries, then ranks): keep them in
-        # the checkpoint folder instead of recomputing their upstream.
-        checkpoint_root(df.sparkSession)
-        counts = counts.checkpoint(eager=True)
+    # The value counts are read twice (chunk boundaries, then ranks): keep them in the
+    # checkpoint folder instead of recomputing their upstream.
+    checkpoint_root(df.sparkSession)
+    counts = counts.checkpoint(eager=True)
     key = numeric_order_key(counts, value, descending=True)
     ordered = running_total(counts, "__n", partition_by,
                             [F.col(value).desc_nulls_first()], out="__upto",
-                            chunk_key=key, chunks=chunks)
+                            chunk_key=key, chunks=max(2, chunk_count(df, chunks)))
     ranks = ordered.select(*[F.col(c).alias(f"__r_{c}") for c in partition_by + [value]],
                            (F.col("__upto") - F.col("__n") + F.lit(1)).cast("int").alias(out))
     cond = None
