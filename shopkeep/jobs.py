@@ -106,6 +106,11 @@ def top_customers_by_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_customers_by_orders(orders, TOP_K)
 
 
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders, payments = _t(spark, data_dir, "shop_orders", "payments")
+    return reports.payment_reconciliation(orders, payments)
+
+
 def order_line_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     l, o, c, p, k = _t(spark, data_dir, "order_lines", "shop_orders", "customers", "products",
                        "categories")

@@ -217,6 +217,30 @@ def top_customers_by_orders(orders: DataFrame, k: int = 10) -> DataFrame:
                       F.row_number().over(w).cast("int").alias("rank"))
 
 
+def payment_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each order's stored total against the money actually settled for it.
+
+    settled = succeeded payments minus refunded ones (pending and failed attempts move
+    no money); outstanding = total − settled.  state is 'settled' when nothing is
+    outstanding, 'underpaid' when money is missing and 'overpaid' when too much was
+    taken.  Payments are reduced to one row per order before the join.
+    """
+    signed = (F.when(F.col("status") == "succeeded", F.col("amount"))
+              .when(F.col("status") == "refunded", -F.col("amount")))
+    per_order = payments.groupBy("order_id").agg(
+        F.sum(signed).alias("settled"), F.count(F.lit(1)).alias("attempts"))
+    zero = F.lit(0).cast(SUM)
+    out = orders.select("order_id", "status", "total").join(per_order, "order_id", "left")
+    settled = F.coalesce(F.col("settled").cast(SUM), zero)
+    outstanding = (F.col("total") - settled).cast(SUM)
+    return out.select(
+        "order_id", "status", F.col("total").cast(SUM).alias("total"), settled.alias("settled"),
+        outstanding.alias("outstanding"),
+        F.coalesce(F.col("attempts"), F.lit(0)).cast("bigint").alias("attempts"),
+        F.when(outstanding == 0, "settled").when(outstanding > 0, "underpaid")
+        .otherwise("overpaid").alias("state"))
+
+
 def order_line_facts(lines: DataFrame, orders: DataFrame, customers: DataFrame,
                      products: DataFrame, categories: DataFrame) -> DataFrame:
     """One wide row per line with its order, customer, product and category.

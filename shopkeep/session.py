@@ -54,21 +54,30 @@ def apply_job_conf(spark: SparkSession) -> None:
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder, registering a local one only when none is set."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current.removeprefix("file:")
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    configured = None
+    try:
+        configured = spark.conf.get("spark.checkpoint.dir")
+    except Exception:
+        configured = None
+    if not configured and sc is not None:
+        configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        configured = tempfile.mkdtemp(prefix="shopkeep-ckpt-")
         try:
-            configured = spark.conf.get("spark.checkpoint.dir")
+            spark.conf.set("spark.checkpoint.dir", configured)
         except Exception:
-            configured = None
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="shopkeep-ckpt-")
-    sc.setCheckpointDir(configured)
-    got = sc.getCheckpointDir() or configured
-    return got.removeprefix("file:")
+            pass
+    if sc is not None:
+        sc.setCheckpointDir(configured)
+        configured = sc.getCheckpointDir() or configured
+    return configured.removeprefix("file:")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
