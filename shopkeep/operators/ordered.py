@@ -85,6 +85,17 @@ def with_chunks(df: DataFrame, key: Column, chunks: int,
     return bucketizer.transform(keyed).withColumn(_CHUNK, F.col(_CHUNK).cast("int"))
 
 
+def _materialise(local: DataFrame) -> DataFrame:
+    """Checkpoint the windowed rows to the shared folder.
+
+    They are read twice (per-chunk summaries, then the final join).  Spark does not
+    reuse the input's shuffles across the two reads, so without this the input would be
+    scanned and shuffled twice.
+    """
+    checkpoint_root(local.sparkSession)
+    return local.checkpoint(eager=True)
+
+
 def running_total(df: DataFrame, value, partition_by: list[str], order_by: list,
                   out: str = "running", chunk_key: Column | None = None,
                   chunks: int | None = None, sample: DataFrame | None = None) -> DataFrame:
@@ -105,8 +116,12 @@ def running_total(df: DataFrame, value, partition_by: list[str], order_by: list,
     base = with_chunks(df.withColumn("__value", val), chunk_key, n_chunks, sample)
     inner = (Window.partitionBy(*partition_by, _CHUNK).orderBy(*order_cols)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = base.withColumn("__local", F.sum("__value").over(inner))
-    sums = base.groupBy(*partition_by, _CHUNK).agg(F.sum("__value").alias("__chunk_sum"))
+    local = _materialise(base.withColumn("__local", F.sum("__value").over(inner))
+                         .withColumn("__pos", F.row_number().over(
+                             Window.partitionBy(*partition_by, _CHUNK).orderBy(*order_cols))))
+    # A chunk's total is the running value of its last row.
+    sums = local.groupBy(*partition_by, _CHUNK).agg(
+        F.max_by("__local", "__pos").alias("__chunk_sum"))
     before = (Window.partitionBy(*partition_by).orderBy(_CHUNK)
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = sums.withColumn("__offset", F.sum("__chunk_sum").over(before)).drop("__chunk_sum")
@@ -135,11 +150,10 @@ def previous_value(df: DataFrame, value: str, partition_by: list[str], order_by:
         chunk_key = numeric_order_key(df, order_by[0])
     base = with_chunks(df, chunk_key, n_chunks, sample)
     inner = Window.partitionBy(*partition_by, _CHUNK).orderBy(*order_cols)
-    local = (base.withColumn("__lag", F.lag(value).over(inner))
-             .withColumn("__pos", F.row_number().over(inner)))
-    order_struct = F.struct(*order_cols)
-    lasts = base.groupBy(*partition_by, _CHUNK).agg(
-        F.max_by(F.col(value), order_struct).alias("__last"))
+    local = _materialise(base.withColumn("__lag", F.lag(value).over(inner))
+                         .withColumn("__pos", F.row_number().over(inner)))
+    lasts = local.groupBy(*partition_by, _CHUNK).agg(
+        F.max_by(F.col(value), F.col("__pos")).alias("__last"))
     prev = lasts.withColumn("__prev_chunk_last",
                             F.lag("__last").over(Window.partitionBy(*partition_by).orderBy(_CHUNK)))
     prev = prev.drop("__last")
