@@ -111,6 +111,11 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.payment_reconciliation(orders, payments)
 
 
+def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    customers, orders = _t(spark, data_dir, "customers", "shop_orders")
+    return reports.repeat_purchase_rate(customers, orders)
+
+
 def order_line_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     l, o, c, p, k = _t(spark, data_dir, "order_lines", "shop_orders", "customers", "products",
                        "categories")

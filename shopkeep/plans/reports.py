@@ -241,6 +241,28 @@ def payment_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
         .otherwise("overpaid").alias("state"))
 
 
+def repeat_purchase_rate(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Share of buying customers who ordered again, by country and registration month.
+
+    Orders exactly 'cancelled' do not count.  buyers = customers of the group with at
+    least one counted order; repeaters = those with two or more; rate = repeaters /
+    buyers.  Countries compare exactly and NULL is a group of its own; cohort is the
+    first day of the UTC month of registered_at.  Orders are counted per customer before
+    the join, so a customer with very many orders is one row.
+    """
+    per_customer = (orders.where(F.col("status") != F.lit("cancelled"))
+                    .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")))
+    people = per_customer.join(
+        customers.select("customer_id", "country",
+                         F.trunc(F.to_date("registered_at"), "month").alias("cohort")),
+        "customer_id")
+    groups = people.groupBy("country", "cohort").agg(
+        F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("n") >= 2).alias("repeaters"))
+    return groups.select(
+        "country", "cohort", F.col("buyers").cast("bigint"), F.col("repeaters").cast("bigint"),
+        (F.col("repeaters") / F.col("buyers")).cast("double").alias("rate"))
+
+
 def order_line_facts(lines: DataFrame, orders: DataFrame, customers: DataFrame,
                      products: DataFrame, categories: DataFrame) -> DataFrame:
     """One wide row per line with its order, customer, product and category.
