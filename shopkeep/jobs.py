@@ -57,66 +57,79 @@ def _write_read(spark: SparkSession, df: DataFrame, label: str, name: str) -> Da
 # ---------------------------------------------------------------- reports
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue of orders not cancelled, with running total and month-on-month change."""
     orders, lines = _t(spark, data_dir, "shop_orders", "order_lines")
     return reports.monthly_revenue(orders, lines)
 
 
 def cumulative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue of orders not cancelled with its running total."""
     orders, lines = _t(spark, data_dir, "shop_orders", "order_lines")
     return reports.cumulative_revenue(orders, lines)
 
 
 def product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sold products ranked by revenue inside their direct category (ties share a rank)."""
     lines, products, categories = _t(spark, data_dir, "order_lines", "products", "categories")
     return reports.product_ranking(products, categories, lines)
 
 
 def category_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Level and breadcrumb path of every category reachable from a root, ordered by path."""
     (categories,) = _t(spark, data_dir, "categories")
     return reports.category_tree(categories)
 
 
 def customers_above_country_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose total spend is strictly above their country's mean spend."""
     customers, orders = _t(spark, data_dir, "customers", "shop_orders")
     return reports.customers_above_country_avg(customers, orders)
 
 
 def category_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and units of each reachable category including all its descendants."""
     lines, products, categories = _t(spark, data_dir, "order_lines", "products", "categories")
     return reports.category_revenue_rollup(products, categories, lines)
 
 
 def key_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per key: products per category, orders per customer, lines per product, ..."""
     p, o, l, m = _t(spark, data_dir, "products", "shop_orders", "order_lines", "stock_movements")
     return reports.key_frequency(p, o, l, m)
 
 
 def payment_status_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments counted by their order's status and their own status, in enum order."""
     orders, payments = _t(spark, data_dir, "shop_orders", "payments")
     return reports.payment_status_matrix(orders, payments)
 
 
 def review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct reviews and their mean rating to two places."""
     (reviews,) = _t(spark, data_dir, "reviews")
     return reports.review_summary(reviews)
 
 
 def top_customers_by_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers with the most orders (ties to the smaller id)."""
     (orders,) = _t(spark, data_dir, "shop_orders")
     return reports.top_customers_by_orders(orders, TOP_K)
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's stored total against succeeded minus refunded payments."""
     orders, payments = _t(spark, data_dir, "shop_orders", "payments")
     return reports.payment_reconciliation(orders, payments)
 
 
 def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of buying customers who ordered again, by country and registration month."""
     customers, orders = _t(spark, data_dir, "customers", "shop_orders")
     return reports.repeat_purchase_rate(customers, orders)
 
 
 def order_line_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the line-level fact table (order, customer, product, category) and returns it."""
     l, o, c, p, k = _t(spark, data_dir, "order_lines", "shop_orders", "customers", "products",
                        "categories")
     facts = reports.order_line_facts(l, o, c, p, k)
@@ -124,6 +137,7 @@ def order_line_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running stock balance of each product after every ledger movement."""
     (movements,) = _t(spark, data_dir, "stock_movements")
     return reports.stock_balance_history(movements, load_table(spark, data_dir, "stock_movements"))
 
@@ -138,12 +152,14 @@ def orders_of_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lines_of_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All distinct order lines of one product."""
     apply_job_conf(spark)
     raw = load_table(spark, data_dir, "order_lines")
     return reports.lines_of_product(raw, LOOKUP_PRODUCT_ID).dropDuplicates(["line_id"])
 
 
 def products_in_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products filed directly under one category."""
     apply_job_conf(spark)
     raw = load_table(spark, data_dir, "products")
     return reports.products_in_category(raw, LOOKUP_CATEGORY_ID)
@@ -152,69 +168,84 @@ def products_in_category(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- checks
 
 def check_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose stored total differs from the sum of their lines."""
     orders, lines = _t(spark, data_dir, "shop_orders", "order_lines")
     return quality.order_total_mismatches(orders, lines)
 
 
 def check_payment_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unsuccessful payments of paid, shipped or delivered orders."""
     orders, payments = _t(spark, data_dir, "shop_orders", "payments")
     return quality.payment_status_violations(orders, payments)
 
 
 def check_reviews_have_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews whose author never ordered the reviewed product."""
     reviews, orders, lines = _t(spark, data_dir, "reviews", "shop_orders", "order_lines")
     return quality.reviews_without_purchase(reviews, orders, lines)
 
 
 def check_exits_match_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of stock exits against number of order lines."""
     movements, lines = _t(spark, data_dir, "stock_movements", "order_lines")
     return quality.exits_match_lines(movements, lines)
 
 
 def check_negative_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose reconciled stock is below zero."""
     products, movements = _t(spark, data_dir, "products", "stock_movements")
     return quality.negative_stock(maintenance.reconcile_stock(products, movements))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULLs in columns declared NOT NULL, one row per row and column."""
     return quality.not_null_violations(_all(spark, data_dir))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values of declared unique keys held by more than one stored row."""
     return quality.unique_violations(_all(spark, data_dir, distinct=False))
 
 
 def check_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows breaking the declared CHECK rules on money, quantities, stock and ratings."""
     return quality.predicate_violations(_all(spark, data_dir))
 
 
 def check_enum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status, method and kind values outside their enums."""
     return quality.enum_violations(_all(spark, data_dir))
 
 
 def check_type_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strings longer than their declared length."""
     return quality.type_bound_violations(_all(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child rows whose foreign key matches no parent, over the eleven declared edges."""
     return quality.foreign_key_violations(_all(spark, data_dir))
 
 
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows as stored and distinct rows of every table."""
     return quality.row_counts(_all(spark, data_dir, distinct=False))
 
 
 def check_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories with a missing parent or unreachable from a root (cycles included)."""
     (categories,) = _t(spark, data_dir, "categories")
     return quality.hierarchy_violations(categories)
 
 
 def check_cost_below_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose cost is not below their price."""
     (products,) = _t(spark, data_dir, "products")
     return quality.cost_not_below_price(products)
 
 
 def check_key_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How products spread over categories and orders over customers."""
     products, orders = _t(spark, data_dir, "products", "shop_orders")
     return quality.key_spread(products, orders)
 
@@ -228,16 +259,19 @@ def integrity_suite(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, NULLs, distinct values and commonest-value share of every column."""
     return quality.profile_columns(_all(spark, data_dir, distinct=False))
 
 
 def approx_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column profile with sketch-estimated distinct counts."""
     return quality.approx_profile_columns(_all(spark, data_dir, distinct=False))
 
 
 # ---------------------------------------------------------------- upkeep
 
 def recompute_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the orders table with totals recomputed from lines and returns it."""
     orders, lines = _t(spark, data_dir, "shop_orders", "order_lines")
     fixed = maintenance.recompute_order_totals(orders, lines)
     return _write_read(spark, fixed, "recompute-order-totals", "shop_orders")
@@ -289,12 +323,14 @@ def apply_movements_each(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_from_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit trail of status changes from the log of status writes (no-op writes dropped)."""
     updates, orders = _t(spark, data_dir, "status_updates", "shop_orders")
     raw = load_table(spark, data_dir, "status_updates")
     return maintenance.audit_from_updates(updates, orders, raw)
 
 
 def audit_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit rows for orders whose status differs between two snapshots of the status log."""
     updates, orders = _t(spark, data_dir, "status_updates", "shop_orders")
     valid = maintenance.valid_status_updates(updates, orders)
     old = maintenance.status_snapshot(valid, SNAPSHOT_T1)
@@ -303,6 +339,7 @@ def audit_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes orders carrying their latest valid status by source write time."""
     orders, updates = _t(spark, data_dir, "shop_orders", "status_updates")
     merged = maintenance.current_order_status(orders, updates)
     return _write_read(spark, merged, "current-order-status", "shop_orders")
@@ -320,6 +357,7 @@ def expire_pending_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status transitions of one order, newest first."""
     updates, orders = _t(spark, data_dir, "status_updates", "shop_orders")
     raw = load_table(spark, data_dir, "status_updates")
     audit = maintenance.audit_from_updates(updates, orders, raw)
@@ -327,12 +365,14 @@ def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A product batch without stock, active and created_at, filled with the declared defaults."""
     (products,) = _t(spark, data_dir, "products")
     batch = products.drop("stock", "active", "created_at")
     return maintenance.apply_defaults(batch, "products", AS_OF)
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense ids 1..n for distinct reviews by (reviewed_at, review_id)."""
     (reviews,) = _t(spark, data_dir, "reviews")
     ids = maintenance.assign_ids(reviews.select("review_id", "reviewed_at"),
                                  ["reviewed_at", "review_id"],
@@ -372,21 +412,25 @@ def delete_restrict_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delete_category_set_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories after deleting one; its children become roots."""
     (categories,) = _t(spark, data_dir, "categories")
     return maintenance.delete_category_set_null(categories, DELETE_CATEGORY_ID)
 
 
 def soft_delete_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with the never-sold ones marked inactive."""
     products, lines = _t(spark, data_dir, "products", "order_lines")
     return maintenance.soft_delete_products(products, lines)
 
 
 def first_review_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest review of each (product, customer) pair."""
     (reviews,) = _t(spark, data_dir, "reviews")
     return maintenance.first_review_per_pair(reviews)
 
 
 def bernoulli_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeatable 35% sample of order lines, independent of partitioning."""
     (lines,) = _t(spark, data_dir, "order_lines")
     return generate.bernoulli_sample(lines, "line_id", 0.35, SEED)
 
@@ -394,6 +438,7 @@ def bernoulli_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- derivation
 
 def assign_random_parent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A customer drawn uniformly per order over the existing customer ids."""
     orders, customers = _t(spark, data_dir, "shop_orders", "customers")
     drawn = generate.assign_random_parent(orders.select("order_id"), "order_id",
                                           customers, "customer_id", SEED, "customer")
@@ -401,27 +446,32 @@ def assign_random_parent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derive_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One payment per order with a positive recomputed total, status following the order."""
     orders, lines = _t(spark, data_dir, "shop_orders", "order_lines")
     fixed = maintenance.recompute_order_totals(orders, lines)
     return generate.derive_payments(fixed, SEED)
 
 
 def derive_stock_exits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One stock exit per line of an existing order, at the order's time."""
     orders, lines = _t(spark, data_dir, "shop_orders", "order_lines")
     return generate.derive_stock_exits(orders, lines)
 
 
 def derive_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews from a 35% sample of lines, one per (product, customer) pair."""
     orders, lines = _t(spark, data_dir, "shop_orders", "order_lines")
     return generate.derive_reviews(orders, lines, SEED)
 
 
 def gen_restocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three generated stock entries per product."""
     (products,) = _t(spark, data_dir, "products")
     return generate.gen_restocks(products, SEED, AS_OF)
 
 
 def gen_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One to five generated lines per order at the product's price."""
     orders, products = _t(spark, data_dir, "shop_orders", "products")
     return generate.gen_order_lines(orders, products, SEED)
 
@@ -492,6 +542,7 @@ def build_shop(spark: SparkSession, customers: int, products: int, orders: int,
 # ---------------------------------------------------------------- layout
 
 def cluster_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes order lines clustered by product and returns the rows read back."""
     apply_job_conf(spark)
     lines = load_table(spark, data_dir, "order_lines")
     path = os.path.join(new_work_dir(spark, "cluster-lines"), "order_lines")
@@ -500,6 +551,7 @@ def cluster_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes orders partitioned by status and returns the rows read back."""
     apply_job_conf(spark)
     orders = load_table(spark, data_dir, "shop_orders")
     path = os.path.join(new_work_dir(spark, "partition-orders"), "shop_orders")
@@ -520,11 +572,13 @@ def append_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Any k rows of the stock ledger."""
     apply_job_conf(spark)
     return layout.preview_rows(load_table(spark, data_dir, "stock_movements"), PREVIEW_K)
 
 
 def ingest_landed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validates the landed tables, writes clean and quarantined rows; returns the counts."""
     apply_job_conf(spark)
     return ingest.ingest(spark, data_dir, new_work_dir(spark, "ingest"))
 
@@ -537,11 +591,14 @@ def _stream_job(spark, data_dir, label):
 
 
 def stream_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the ledger into live net stock per product."""
     out = _stream_job(spark, data_dir, "stream-stock-levels")
-    return streams.stream_stock_levels(spark, os.path.join(data_dir, "stock_movements.parquet"), out)
+    source = os.path.join(data_dir, "stock_movements.parquet")
+    return streams.stream_stock_levels(spark, source, out)
 
 
 def stream_guarded_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the ledger into balances that reject overdrawing exits."""
     out = _stream_job(spark, data_dir, "stream-guarded-stock")
     (products,) = _t(spark, data_dir, "products")
     return streams.stream_guarded_stock(
@@ -549,6 +606,7 @@ def stream_guarded_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_status_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams status writes into appended audit rows."""
     out = _stream_job(spark, data_dir, "stream-status-audit")
     (orders,) = _t(spark, data_dir, "shop_orders")
     return streams.stream_status_audit(
@@ -556,6 +614,7 @@ def stream_status_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams order lines into live order totals."""
     out = _stream_job(spark, data_dir, "stream-order-totals")
     (orders,) = _t(spark, data_dir, "shop_orders")
     return streams.stream_order_totals(
@@ -563,6 +622,7 @@ def stream_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_landed_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams landed movements into a clean ledger, quarantining invalid rows."""
     out = _stream_job(spark, data_dir, "stream-landed-movements")
     return streams.stream_landed_movements(
         spark, os.path.join(data_dir, "stock_movements.parquet"), out)
