@@ -93,7 +93,7 @@ def category_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per key: products per category, orders per customer, lines per product, ..."""
+    """Rows per key for four measures (products, orders, lines, movements), largest first."""
     p, o, l, m = _t(spark, data_dir, "products", "shop_orders", "order_lines", "stock_movements")
     return reports.key_frequency(p, o, l, m)
 

@@ -25,9 +25,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from shopkeep.functions.money import line_amount
 from shopkeep.schema import ORDER_STATUS, TABLES, not_null_columns
 
-ORDER_STATUSES = set(ORDER_STATUS)
-
-
 def read_stream(spark: SparkSession, path: str, table: str,
                 files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` with its declared schema.
