@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopkeep.operators.sizing import estimated_bytes
 
 # Rows a dimension may have and still be shipped whole to every task.
-BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_ROWS = 200_000
 # A side whose plan estimate is below this is broadcast without counting it.
 BROADCAST_MAX_BYTES = 8 * 1024 * 1024
 

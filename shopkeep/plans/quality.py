@@ -358,43 +358,25 @@ def profile_columns(raw_tables: dict[str, DataFrame]) -> DataFrame:
     ).orderBy("table", "column")
 
 
-def _sketch_input(df: DataFrame, column: str) -> Column:
-    """The column in a type the HLL sketch accepts (int, bigint or exact text)."""
-    dt = df.schema[column].dataType.simpleString()
-    if dt in ("int", "bigint", "string"):
-        return F.col(column)
-    if dt in ("smallint", "tinyint"):
-        return F.col(column).cast("int")
-    return F.col(column).cast("string")
-
-
 def approx_profile_columns(raw_tables: dict[str, DataFrame], lg_k: int = 14) -> DataFrame:
     """Column profile with estimated distinct counts, as planner statistics give them.
 
     Rows and NULLs are exact.  Distinct counts come from mergeable HyperLogLog sketches
-    (2^lg_k buckets, about 0.8% relative error at the default) built in one pass per
-    table without shuffling values.  The commonest-value share comes from per-value
-    counts, combined map-side.
+    (2^lg_k buckets, about 0.8% relative error at the default) built per column over
+    the unpivoted cells; sketches merge map-side, so no value is shuffled for them.  The
+    commonest-value share comes from per-value counts, combined map-side.
     """
-    parts = []
-    for t, df in raw_tables.items():
-        exprs = [F.count(F.lit(1)).alias("__rows")]
-        for c in df.columns:
-            exprs.append(F.count(F.col(c)).alias(f"nn__{c}"))
-            exprs.append(F.hll_sketch_estimate(
-                F.hll_sketch_agg(_sketch_input(df, c), lg_k)).alias(f"ad__{c}"))
-        wide = df.agg(*exprs)
-        stack = F.explode(F.array(*[F.struct(
-            F.lit(c).alias("column"), F.col(f"nn__{c}").alias("nonnull"),
-            F.col(f"ad__{c}").alias("approx_distinct")) for c in df.columns])).alias("s")
-        parts.append(wide.select(F.lit(t).alias("table"), F.col("__rows").alias("rows"), stack)
-                     .select("table", "rows", "s.*"))
-    sketches = _union(parts)
     cells = _union([_cells(df, t) for t, df in raw_tables.items()])
+    sketches = cells.groupBy("table", "column").agg(
+        F.count("value").alias("nonnull"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_k)).alias("approx_distinct"))
     top = (cells.where(F.col("value").isNotNull())
            .groupBy("table", "column", "value").agg(F.count(F.lit(1)).alias("n"))
            .groupBy("table", "column").agg(F.max("n").alias("top")))
-    out = (_column_list(raw_tables).join(sketches, ["table", "column"], "left")
+    sizes = _union([df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table"), "rows")
+                    for t, df in raw_tables.items()])
+    out = (_column_list(raw_tables).join(sizes, "table", "left")
+           .join(sketches, ["table", "column"], "left")
            .join(top, ["table", "column"], "left"))
     rows = F.coalesce(F.col("rows"), F.lit(0))
     return out.select(
