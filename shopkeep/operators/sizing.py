@@ -21,10 +21,10 @@ CHUNK_MIN_BYTES_CONF = "shopkeep.chunk.minBytes"
 def estimated_bytes(df: DataFrame) -> int:
     """Catalyst's size estimate of ``df`` in bytes; a huge number when unavailable."""
     try:
-        stats = df._jdf.queryExecution().optimizedPlan().stats()
-        return int(stats.sizeInBytes().toString())
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     except Exception:
         return UNKNOWN
+    return size if isinstance(size, int) else int(str(size))
 
 
 def chunk_threshold(df: DataFrame) -> int:

@@ -74,3 +74,10 @@ def test_guarded_fold_matches_python(spark):
         if ok:
             bal[key] += delta
         assert got[row_id] == (ok, bal[key])
+
+
+def test_size_estimate_is_known_for_a_scan(spark, data_root):
+    import os
+    from shopkeep.operators.sizing import UNKNOWN, estimated_bytes
+    df = spark.read.parquet(os.path.join(data_root, "sf0.001", "order_lines.parquet"))
+    assert 0 < estimated_bytes(df) < UNKNOWN
