@@ -6,7 +6,7 @@ partitioned by key and sorted by (key, order) inside each partition; a vectorise
 iterator then walks the Arrow batches of a partition in order, carrying the running
 balance from batch to batch.  Memory stays at one batch however many rows a key has,
 and different keys run in parallel.  Within one key the fold is sequential by
-definition.
+definition, but it advances a vectorised block at a time while nothing is rejected.
 """
 
 from __future__ import annotations
@@ -26,6 +26,56 @@ FOLD_SCHEMA = T.StructType([
 ])
 
 
+def fold_run(balance: int, deltas: np.ndarray, valid: np.ndarray):
+    """Fold one key's consecutive rows from ``balance``; returns (accepted, balances, end).
+
+    A block's cumulative sum is exact up to the first exit that would take the balance
+    below zero: that exit is rejected and the walk resumes after it.  Blocks grow while
+    nothing is rejected; where rejections are dense a short scalar stretch is cheaper.
+    """
+    n = len(deltas)
+    eff = np.where(valid, deltas, 0).astype("int64")
+    accepted = np.zeros(n, dtype=bool)
+    balances = np.empty(n, dtype="int64")
+    i, block, scalar = 0, 64, 0
+    eff_list = valid_list = None
+    while i < n:
+        if scalar:
+            if eff_list is None:
+                eff_list, valid_list = eff.tolist(), valid.tolist()
+            stop = min(n, i + scalar)
+            for k in range(i, stop):
+                d = eff_list[k]
+                if valid_list[k] and (d >= 0 or balance + d >= 0):
+                    balance += d
+                    accepted[k] = True
+                balances[k] = balance
+            i, scalar, block = stop, 0, 64
+            continue
+        end = min(n, i + block)
+        seg = eff[i:end]
+        sums = balance + np.cumsum(seg)
+        bad = (seg < 0) & (sums < 0)
+        if not bad.any():
+            accepted[i:end] = valid[i:end]
+            balances[i:end] = sums
+            balance = int(sums[-1])
+            i, block = end, min(block * 2, 8192)
+            continue
+        j = int(bad.argmax())
+        accepted[i:i + j] = valid[i:i + j]
+        balances[i:i + j] = sums[:j]
+        if j:
+            balance = int(sums[j - 1])
+        balances[i + j] = balance
+        i += j + 1
+        if j < 8:
+            scalar = 256
+        else:
+            block = max(64, block // 2)
+    return accepted, balances, balance
+
+
 def _fold_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     current_key = None
     balance = None
@@ -34,35 +84,30 @@ def _fold_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if n == 0:
             continue
         keys = pdf["key"].to_numpy()
-        rows = pdf["row_id"].to_numpy()
-        deltas = pdf["delta"].to_numpy()
+        deltas = pdf["delta"].to_numpy(dtype="int64")
         openings = pdf["opening"].to_numpy(dtype="float64", na_value=np.nan)
         valid = pdf["valid"].to_numpy(dtype=bool)
         known = pdf["known"].to_numpy(dtype=bool)
         accepted = np.zeros(n, dtype=bool)
         balances = np.zeros(n, dtype="int64")
         has_balance = np.ones(n, dtype=bool)
-        key_list = keys.tolist()
-        delta_list = deltas.tolist()
-        for i in range(n):
-            k = key_list[i]
+        starts = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [n]])
+        for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
+            k = keys[a]
             if k != current_key:
                 current_key = k
-                balance = None if not known[i] else int(openings[i])
+                balance = int(openings[a]) if known[a] else None
             if balance is None:
-                has_balance[i] = False
+                has_balance[a:b] = False
                 continue
-            if valid[i]:
-                d = delta_list[i]
-                if d >= 0 or balance + d >= 0:
-                    balance += d
-                    accepted[i] = True
-            balances[i] = balance
+            acc, bal, balance = fold_run(balance, deltas[a:b], valid[a:b])
+            accepted[a:b] = acc
+            balances[a:b] = bal
         out = pd.DataFrame({
-            "row_id": rows,
+            "row_id": pdf["row_id"].to_numpy(),
             "key": keys,
             "accepted": accepted,
-            "balance": pd.array(np.where(has_balance, balances, 0), dtype="Int64"),
+            "balance": pd.array(balances, dtype="Int64"),
         })
         out.loc[~has_balance, "balance"] = pd.NA
         yield out

@@ -81,3 +81,23 @@ def test_size_estimate_is_known_for_a_scan(spark, data_root):
     from shopkeep.operators.sizing import UNKNOWN, estimated_bytes
     df = spark.read.parquet(os.path.join(data_root, "sf0.001", "order_lines.parquet"))
     assert 0 < estimated_bytes(df) < UNKNOWN
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_fold_run_matches_scalar_walk(seed):
+    import numpy as np
+    from shopkeep.operators.fold import fold_run
+    rng = random.Random(seed)
+    n = 5000
+    # long healthy stretches, then a dry stretch with dense rejections
+    deltas = [rng.randint(-3, 6) if i < 2000 else rng.randint(-6, 2) for i in range(n)]
+    valid = [rng.random() > 0.03 for _ in range(n)]
+    start = rng.randint(-5, 20)
+    acc, bal, end = fold_run(start, np.array(deltas, dtype="int64"), np.array(valid))
+    b = start
+    for i in range(n):
+        ok = valid[i] and (deltas[i] >= 0 or b + deltas[i] >= 0)
+        if ok:
+            b += deltas[i]
+        assert (bool(acc[i]), int(bal[i])) == (ok, b)
+    assert end == b
