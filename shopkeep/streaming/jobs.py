@@ -6,9 +6,12 @@ folder named after the batch id, overwriting it.  A batch replayed after a failu
 therefore rewrites the same folder instead of adding rows twice, and a restart from the
 checkpoint resumes after the last committed batch.
 
-Copies of a row are dropped with streaming de-duplication on the row id, whose state
-keeps every id seen; at scale run these jobs with the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``) so that state lives on disk.
+Copies of a row are dropped with streaming de-duplication on the row id.  By default
+its state keeps every id seen; at scale run these jobs with the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``) so that state lives on disk.  Jobs
+over tables with a landing time accept ``dedup_within`` (for example ``"7 days"``):
+copies are then recognised only while they land within that time of each other, and
+the state of older ids is dropped.
 """
 
 from __future__ import annotations
@@ -41,6 +44,18 @@ def read_stream(spark: SparkSession, path: str, table: str,
     return reader.parquet(path)
 
 
+def drop_copies(source: DataFrame, key: str, dedup_within: str | None = None) -> DataFrame:
+    """Keep the first arrival of every ``key``.
+
+    Without ``dedup_within`` every key is remembered for ever.  With it, a watermark on
+    the landing time ``recorded_at`` bounds the state: copies landing within that time
+    of the first one are dropped, and older keys are forgotten.
+    """
+    if dedup_within is None:
+        return source.dropDuplicates([key])
+    return source.withWatermark("recorded_at", dedup_within).dropDuplicatesWithinWatermark([key])
+
+
 def _batch_writer(root: str, split=None):
     """foreachBatch sink writing each batch to ``root/batch_id=N`` (overwrite)."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -71,19 +86,21 @@ def _latest(spark: SparkSession, root: str, key: str, cols: list[str]) -> DataFr
 
 # ------------------------------------------------------------ stock levels
 
-def stock_levels_stream(source: DataFrame) -> DataFrame:
+def stock_levels_stream(source: DataFrame, dedup_within: str | None = None) -> DataFrame:
     """Net stock per product from counted movements ('in' adds, 'out' subtracts)."""
-    counted = source.where(F.col("kind").isin("in", "out")).dropDuplicates(["movement_id"])
+    counted = drop_copies(source.where(F.col("kind").isin("in", "out")), "movement_id",
+                          dedup_within)
     delta = F.when(F.col("kind") == "in", F.col("quantity")).otherwise(-F.col("quantity"))
     return counted.groupBy("product_id").agg(F.sum(delta.cast("bigint")).alias("net"))
 
 
 def stream_stock_levels(spark: SparkSession, source_path: str, out_dir: str,
-                        files_per_batch: int | None = None) -> DataFrame:
+                        files_per_batch: int | None = None,
+                        dedup_within: str | None = None) -> DataFrame:
     """Run (or resume) the stock-level stream; returns the latest net per product."""
     src = read_stream(spark, source_path, "stock_movements", files_per_batch)
     changes = os.path.join(out_dir, "changes")
-    _run(stock_levels_stream(src), "update", _batch_writer(changes),
+    _run(stock_levels_stream(src, dedup_within), "update", _batch_writer(changes),
          os.path.join(out_dir, "checkpoint"))
     return _latest(spark, changes, "product_id", ["net"]).select(
         "product_id", F.col("net").cast("bigint"))
@@ -124,14 +141,15 @@ def _guard(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame
                         "accepted": out_acc, "balance": pd.array(out_bal, dtype="Int64")})
 
 
-def guarded_stock_stream(source: DataFrame, products: DataFrame) -> DataFrame:
+def guarded_stock_stream(source: DataFrame, products: DataFrame,
+                         dedup_within: str | None = None) -> DataFrame:
     """Accepted and rejected movements with the balance after each, per product.
 
     Opening stock comes from a stream-static join; the balance and the last applied
     movement id are keyed state, so later batches continue where earlier ones stopped.
     Movements of missing products are rejected without state.
     """
-    moves = source.dropDuplicates(["movement_id"]).select(
+    moves = drop_copies(source, "movement_id", dedup_within).select(
         "movement_id", "product_id", "kind", "quantity")
     opening = products.select("product_id", F.col("stock").cast("bigint").alias("opening"))
     joined = moves.join(opening, "product_id", "left")
@@ -145,12 +163,13 @@ def guarded_stock_stream(source: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def stream_guarded_stock(spark: SparkSession, source_path: str, products: DataFrame,
-                         out_dir: str, files_per_batch: int | None = None) -> DataFrame:
+                         out_dir: str, files_per_batch: int | None = None,
+                         dedup_within: str | None = None) -> DataFrame:
     """Run (or resume) the guarded stock stream; returns every decided movement."""
     src = read_stream(spark, source_path, "stock_movements", files_per_batch)
     root = os.path.join(out_dir, "movements")
     split = (lambda b: {"accepted": b.where("accepted"), "rejected": b.where("NOT accepted")})
-    _run(guarded_stock_stream(src, products), "append", _batch_writer(root, split),
+    _run(guarded_stock_stream(src, products, dedup_within), "append", _batch_writer(root, split),
          os.path.join(out_dir, "checkpoint"))
     found = spark.read.parquet(os.path.join(root, "accepted")).unionByName(
         spark.read.parquet(os.path.join(root, "rejected")))
@@ -182,9 +201,10 @@ def _audit(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame
     yield pd.DataFrame(rows, columns=AUDIT_OUT.fieldNames())
 
 
-def status_audit_stream(source: DataFrame, orders: DataFrame) -> DataFrame:
+def status_audit_stream(source: DataFrame, orders: DataFrame,
+                        dedup_within: str | None = None) -> DataFrame:
     """Audit rows for status changes; the order's last status is keyed state."""
-    valid = (source.dropDuplicates(["update_id"])
+    valid = (drop_copies(source, "update_id", dedup_within)
              .where(F.col("status").isin(*ORDER_STATUS))
              .join(orders.select("order_id").distinct(), "order_id")
              .select("update_id", "order_id", "status", "recorded_at"))
@@ -193,11 +213,12 @@ def status_audit_stream(source: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def stream_status_audit(spark: SparkSession, source_path: str, orders: DataFrame,
-                        out_dir: str, files_per_batch: int | None = None) -> DataFrame:
+                        out_dir: str, files_per_batch: int | None = None,
+                        dedup_within: str | None = None) -> DataFrame:
     """Run (or resume) the status-audit stream; returns the appended audit table."""
     src = read_stream(spark, source_path, "status_updates", files_per_batch)
     root = os.path.join(out_dir, "order_audit")
-    _run(status_audit_stream(src, orders), "append", _batch_writer(root),
+    _run(status_audit_stream(src, orders, dedup_within), "append", _batch_writer(root),
          os.path.join(out_dir, "checkpoint"))
     return spark.read.parquet(root).select(*AUDIT_OUT.fieldNames())
 
@@ -234,18 +255,21 @@ def movement_problems() -> F.Column:
     return F.filter(F.array(*[F.when(t, F.lit(n)) for n, t in tests]), lambda x: x.isNotNull())
 
 
-def landed_movements_stream(source: DataFrame) -> DataFrame:
-    return source.dropDuplicates(["movement_id"]).withColumn("problems", movement_problems())
+def landed_movements_stream(source: DataFrame, dedup_within: str | None = None) -> DataFrame:
+    """Distinct landed movements with the reasons each one would be quarantined."""
+    return drop_copies(source, "movement_id", dedup_within).withColumn(
+        "problems", movement_problems())
 
 
 def stream_landed_movements(spark: SparkSession, source_path: str, out_dir: str,
-                            files_per_batch: int | None = None) -> DataFrame:
+                            files_per_batch: int | None = None,
+                            dedup_within: str | None = None) -> DataFrame:
     """Run (or resume) landed-movement ingestion; returns the clean ledger."""
     src = read_stream(spark, source_path, "stock_movements", files_per_batch)
     root = os.path.join(out_dir, "tables")
     split = (lambda b: {"ledger": b.where(F.size("problems") == 0).drop("problems"),
                         "quarantine": b.where(F.size("problems") > 0)})
-    _run(landed_movements_stream(src), "append", _batch_writer(root, split),
+    _run(landed_movements_stream(src, dedup_within), "append", _batch_writer(root, split),
          os.path.join(out_dir, "checkpoint"))
     return spark.read.parquet(os.path.join(root, "ledger")).select(
         *TABLES["stock_movements"].fieldNames())

@@ -100,3 +100,13 @@ def test_landed_stream_keeps_each_valid_movement_once(spark, data_dir, scratch):
     moves = load_distinct(spark, data_dir, "stock_movements")
     bad = moves.where("kind NOT IN ('in', 'out') OR quantity <= 0 OR char_length(reason) > 200")
     assert got.join(bad, "movement_id", "left_semi").count() == 0
+
+
+def test_bounded_dedup_state_gives_the_same_ledger(spark, data_dir, scratch):
+    out = os.path.join(scratch, "out")
+    got = run_in_two_parts(
+        spark, data_dir, "stock_movements", "movement_id", scratch,
+        lambda src, n: streams.stream_landed_movements(spark, src, out, n, dedup_within="3650 days"))
+    exact_out = os.path.join(scratch, "exact")
+    exact = streams.stream_landed_movements(spark, os.path.join(scratch, "watched"), exact_out)
+    assert as_set(got) == as_set(exact)
