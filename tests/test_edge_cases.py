@@ -156,3 +156,30 @@ def test_strict_enum_cast_fails_on_bad_label(spark):
     bad = spark.createDataFrame([("Paid",)], "s string")
     with pytest.raises(Exception):
         bad.select(as_enum(F.col("s"), ORDER_STATUS)).collect()
+
+
+def test_deleting_an_order_detaches_its_stock_exits(spark, t):
+    exit_row = spark.createDataFrame(
+        [(31, 3, "out", 1, None, 4, datetime(2024, 3, 1), datetime(2024, 3, 1))], TABLES["stock_movements"])
+    tables = dict(t, stock_movements=t["stock_movements"].unionByName(exit_row))
+    keys = t["shop_orders"].where("order_id = 4").select("order_id")
+    new, affected = maintenance.delete_orders_cascade(tables, keys)
+    assert ("stock_movements", 31, "detached") in {tuple(r) for r in affected.collect()}
+    moved = {r["movement_id"]: r["order_id"] for r in new["stock_movements"].collect()}
+    assert moved[31] is None and len(moved) == 5
+
+
+def test_status_merge_is_idempotent(t):
+    once = maintenance.current_order_status(t["shop_orders"], t["status_updates"])
+    assert {r["order_id"]: r["status"] for r in once.collect()}[5] == "shipped"
+    again = maintenance.current_order_status(once.drop("status_at"), t["status_updates"])
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_expiry_cancels_stale_pending_orders_and_audits_them(t):
+    orders, audit = maintenance.expire_pending_orders(t["shop_orders"], "2024-05-01 00:00:00",
+                                                      "2025-01-01 00:00:00")
+    changed = {r["order_id"]: r["status"] for r in orders.where("changed").collect()}
+    assert changed == {5: "cancelled"}
+    assert [(r["order_id"], r["old_status"], r["new_status"]) for r in audit.collect()] == [
+        (5, "pending", "cancelled")]
