@@ -183,3 +183,12 @@ def test_expiry_cancels_stale_pending_orders_and_audits_them(t):
     assert changed == {5: "cancelled"}
     assert [(r["order_id"], r["old_status"], r["new_status"]) for r in audit.collect()] == [
         (5, "pending", "cancelled")]
+
+
+def test_deep_chain_is_walked_whole(spark):
+    # a made-up chain of 150 categories, deeper than Spark's default recursion limit
+    rows = [(1, "c1", None, datetime(2024, 1, 1))] + [
+        (i, f"c{i}", i - 1, datetime(2024, 1, 1)) for i in range(2, 151)]
+    cats = spark.createDataFrame(rows, TABLES["categories"])
+    levels = {r["category_id"]: r["level"] for r in reports.category_tree(cats).collect()}
+    assert len(levels) == 150 and levels[150] == 150
