@@ -11,6 +11,9 @@ key (boundaries from an approximate quantile pass), compute the window inside ev
 * :func:`dense_ids`      1..n in a global order without a single-partition window
 * :func:`rank_desc`      SQL ``RANK()`` by one value, largest first
 
+The per-chunk summaries have one row per (key, chunk); they are broadcast back only
+after a size check, otherwise joined with a shuffle.
+
 The chunk boundaries only balance the work; results never depend on them.  Rows tied
 on the order key fall into the same chunk, so the order inside chunks is the full order.
 Inputs that Catalyst estimates as small skip the chunking and run a plain window.
@@ -23,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopkeep.operators.joins import broadcast_if_small
 from shopkeep.operators.sizing import chunk_threshold, estimated_bytes
 from shopkeep.session import checkpoint_root, default_parallelism
 
@@ -125,7 +129,8 @@ def running_total(df: DataFrame, value, partition_by: list[str], order_by: list,
     before = (Window.partitionBy(*partition_by).orderBy(_CHUNK)
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = sums.withColumn("__offset", F.sum("__chunk_sum").over(before)).drop("__chunk_sum")
-    offsets = offsets.select([F.col(c).alias(f"__o_{c}") for c in offsets.columns])
+    offsets = broadcast_if_small(
+        offsets.select([F.col(c).alias(f"__o_{c}") for c in offsets.columns]))
     cond = local[_CHUNK] == offsets[f"__o_{_CHUNK}"]
     for k in partition_by:
         cond = cond & local[k].eqNullSafe(offsets[f"__o_{k}"])
@@ -157,7 +162,7 @@ def previous_value(df: DataFrame, value: str, partition_by: list[str], order_by:
     prev = lasts.withColumn("__prev_chunk_last",
                             F.lag("__last").over(Window.partitionBy(*partition_by).orderBy(_CHUNK)))
     prev = prev.drop("__last")
-    prev = prev.select([F.col(c).alias(f"__o_{c}") for c in prev.columns])
+    prev = broadcast_if_small(prev.select([F.col(c).alias(f"__o_{c}") for c in prev.columns]))
     cond = local[_CHUNK] == prev[f"__o_{_CHUNK}"]
     for k in partition_by:
         cond = cond & local[k].eqNullSafe(prev[f"__o_{k}"])
