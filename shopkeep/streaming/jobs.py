@@ -20,6 +20,7 @@ import os
 from typing import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,11 +78,42 @@ def _run(query_df: DataFrame, mode: str, sink, checkpoint: str) -> None:
         raise q.exception()
 
 
+def _snapshots(spark: SparkSession, root: str):
+    """The newest compacted snapshot of a change log and the last batch it covers."""
+    try:
+        snaps = spark.read.parquet(root + "_snapshot")
+    except AnalysisException:
+        return None, None
+    last = snaps.agg(F.max("covers")).first()[0]
+    return snaps.where(F.col("covers") == last).drop("covers"), last
+
+
 def _latest(spark: SparkSession, root: str, key: str, cols: list[str]) -> DataFrame:
-    """The newest emitted row per key across the batch folders."""
-    changes = spark.read.parquet(root)
-    latest = changes.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))
-    return latest.select(key, *[F.col(f"r.{c}").alias(c) for c in cols])
+    """The newest emitted row per key: the last snapshot plus the batches after it."""
+    changes = spark.read.parquet(root).select(key, *cols, "batch_id")
+    snapshot, covers = _snapshots(spark, root)
+    if snapshot is not None:
+        changes = snapshot.unionByName(changes.where(F.col("batch_id") > covers))
+    latest = changes.groupBy(key).agg(
+        F.max_by(F.struct(*cols, "batch_id"), F.col("batch_id")).alias("r"))
+    return latest.select(key, *[F.col(f"r.{c}").alias(c) for c in cols + ["batch_id"]])
+
+
+def compact_changes(spark: SparkSession, root: str, key: str, cols: list[str]) -> DataFrame:
+    """Write the latest row per key as a new snapshot; return the current result.
+
+    The snapshot folder is named after the last batch it covers, so later reads only
+    scan batches written after it.  Nothing is deleted; older snapshots and batches stay
+    for audit.
+    """
+    latest = _latest(spark, root, key, cols)
+    covers = spark.read.parquet(root).agg(F.max("batch_id")).first()[0]
+    _, done = _snapshots(spark, root)
+    if covers is not None and covers != done:
+        path = os.path.join(root + "_snapshot", f"covers={covers}")
+        latest.write.mode("errorifexists").parquet(path)
+    snapshot, _ = _snapshots(spark, root)
+    return (snapshot if snapshot is not None else latest).select(key, *cols)
 
 
 # ------------------------------------------------------------ stock levels
@@ -102,7 +134,7 @@ def stream_stock_levels(spark: SparkSession, source_path: str, out_dir: str,
     changes = os.path.join(out_dir, "changes")
     _run(stock_levels_stream(src, dedup_within), "update", _batch_writer(changes),
          os.path.join(out_dir, "checkpoint"))
-    return _latest(spark, changes, "product_id", ["net"]).select(
+    return compact_changes(spark, changes, "product_id", ["net"]).select(
         "product_id", F.col("net").cast("bigint"))
 
 
@@ -239,7 +271,7 @@ def stream_order_totals(spark: SparkSession, source_path: str, orders: DataFrame
     changes = os.path.join(out_dir, "changes")
     _run(order_totals_stream(src, orders), "update", _batch_writer(changes),
          os.path.join(out_dir, "checkpoint"))
-    latest = _latest(spark, changes, "order_id", ["total"])
+    latest = compact_changes(spark, changes, "order_id", ["total"])
     return latest.select("order_id", F.coalesce(F.col("total"), F.lit(0))
                          .cast("decimal(18,2)").alias("total"))
 
