@@ -3,7 +3,8 @@
     python -m shopkeep JOB DATA_DIR [--out PATH] [--master local[8]] [--show N]
 
 ``DATA_DIR`` holds one ``<table>.parquet`` per shop table.  With ``--out`` the result
-is written as Parquet; otherwise its first rows are printed.
+is written as Parquet to that path, which must not exist yet; otherwise its first rows
+are printed.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def main(argv=None) -> int:
     spark = build_session(args.master)
     result = getattr(jobs, args.job)(spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -50,7 +50,7 @@ def _all(spark, data_dir, distinct=True):
 
 def _write_read(spark: SparkSession, df: DataFrame, label: str, name: str) -> DataFrame:
     path = os.path.join(new_work_dir(spark, label), name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -282,11 +282,11 @@ def reconcile_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     products, movements = _t(spark, data_dir, "products", "stock_movements")
     work = new_work_dir(spark, "reconcile-stock")
     result = maintenance.reconcile_stock(products, movements)
-    result.write.mode("overwrite").parquet(os.path.join(work, "reconciled"))
+    result.write.mode("errorifexists").parquet(os.path.join(work, "reconciled"))
     result = spark.read.parquet(os.path.join(work, "reconciled"))
-    maintenance.reconciled_products(products, result).write.mode("overwrite").parquet(
+    maintenance.reconciled_products(products, result).write.mode("errorifexists").parquet(
         os.path.join(work, "products"))
-    quality.negative_stock(result).write.mode("overwrite").parquet(
+    quality.negative_stock(result).write.mode("errorifexists").parquet(
         os.path.join(work, "violations"))
     return result
 
@@ -303,7 +303,7 @@ def apply_movement_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         updated = (products.join(closing, "product_id", "left")
                    .withColumn("stock", F.coalesce("new_stock", "stock"))
                    .select(*TABLES["products"].fieldNames()))
-        updated.write.mode("overwrite").parquet(new_work_dir(spark, "products-after-batch"))
+        updated.write.parquet(os.path.join(new_work_dir(spark, "products-after-batch"), "products"))
     return result
 
 
@@ -312,13 +312,13 @@ def apply_movements_each(spark: SparkSession, data_dir: str) -> DataFrame:
     products, movements = _t(spark, data_dir, "products", "stock_movements")
     work = new_work_dir(spark, "movements-each")
     applied = maintenance.apply_movements_each(products, movements)
-    applied.write.mode("overwrite").parquet(os.path.join(work, "applied"))
+    applied.write.mode("errorifexists").parquet(os.path.join(work, "applied"))
     applied = spark.read.parquet(os.path.join(work, "applied"))
-    maintenance.final_balances(products, applied).write.mode("overwrite").parquet(
+    maintenance.final_balances(products, applied).write.mode("errorifexists").parquet(
         os.path.join(work, "products"))
     rejected = movements.join(applied.where(~F.col("accepted")).select("movement_id"),
                               "movement_id", "left_semi")
-    rejected.write.mode("overwrite").parquet(os.path.join(work, "rejected"))
+    rejected.write.mode("errorifexists").parquet(os.path.join(work, "rejected"))
     return applied
 
 
@@ -350,7 +350,7 @@ def expire_pending_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     (orders,) = _t(spark, data_dir, "shop_orders")
     work = new_work_dir(spark, "expire-pending")
     updated, audit = maintenance.expire_pending_orders(orders, EXPIRE_CUTOFF, AS_OF)
-    updated.write.mode("overwrite").parquet(os.path.join(work, "shop_orders"))
+    updated.write.mode("errorifexists").parquet(os.path.join(work, "shop_orders"))
     written = spark.read.parquet(os.path.join(work, "shop_orders"))
     audit.write.mode("append").parquet(os.path.join(work, "order_audit"))
     return written.select("order_id", "status", "changed")
@@ -389,10 +389,10 @@ def delete_orders_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
                         & (F.col("ordered_at") < F.to_timestamp(F.lit(PURGE_BEFORE))))
     new, affected = maintenance.delete_orders_cascade(tables, keys.select("order_id"))
     work = new_work_dir(spark, "delete-orders")
-    affected.write.mode("overwrite").parquet(os.path.join(work, "affected"))
+    affected.write.mode("errorifexists").parquet(os.path.join(work, "affected"))
     result = spark.read.parquet(os.path.join(work, "affected"))
     for name in names:
-        new[name].write.mode("overwrite").parquet(os.path.join(work, name))
+        new[name].write.mode("errorifexists").parquet(os.path.join(work, name))
     return result
 
 
@@ -518,7 +518,7 @@ def build_shop(spark: SparkSession, customers: int, products: int, orders: int,
         if out_root is None:
             return df
         path = os.path.join(out_root, name)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         return spark.read.parquet(path)
 
     cats = keep("categories", generate.gen_categories(spark, as_of))
@@ -564,7 +564,7 @@ def append_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     (moves,) = _t(spark, data_dir, "stock_movements")
     path = os.path.join(new_work_dir(spark, "ledger"), "stock_movements")
     ledger = moves.where(F.col("recorded_at") < F.to_timestamp(F.lit(LEDGER_BEFORE)))
-    ledger.write.mode("overwrite").parquet(path)
+    ledger.write.mode("errorifexists").parquet(path)
     batch = moves.where(F.col("recorded_at") >= F.to_timestamp(F.lit(BATCH_FROM)))
     layout.append_new_rows(spark, batch, path, "movement_id")
     layout.append_new_rows(spark, batch, path, "movement_id")

@@ -4,7 +4,8 @@ Each table is read with its declared schema (a file with missing or mistyped col
 is refused before anything is written), copies of a row are kept once, and every
 distinct row is tested against the NOT NULL, CHECK, enum and length rules in one pass.
 Rows breaking any rule go to a quarantine table together with the names of the rules
-they break; the rest replace the previous clean table.  Parents are written before
+they break; the rest form the new clean table.  Every load is written to a new folder,
+which supersedes the previous load without deleting it.  Parents are written before
 children.  Foreign keys do not quarantine (see the foreign-key check).
 """
 
@@ -53,8 +54,8 @@ def ingest(spark: SparkSession, data_dir: str, out_root: str,
         good, bad = split_valid(distinct, name)
         clean_path = os.path.join(out_root, "clean", name)
         bad_path = os.path.join(out_root, "quarantine", name)
-        bad.write.mode("overwrite").parquet(bad_path)
-        good.write.mode("overwrite").parquet(clean_path)
+        bad.write.mode("errorifexists").parquet(bad_path)
+        good.write.mode("errorifexists").parquet(clean_path)
         rows_read = raw[name].count()
         quarantined = spark.read.parquet(bad_path).count()
         written = spark.read.parquet(clean_path).count()
