@@ -1,10 +1,11 @@
 """Run one shop job from the command line.
 
-    python -m shopkeep JOB DATA_DIR [--out PATH] [--master local[8]] [--show N]
+    python -m shopkeep JOB DATA_DIR [--out PATH] [--master local[8]] [--show N] [--strict]
 
 ``DATA_DIR`` holds one ``<table>.parquet`` per shop table.  With ``--out`` the result
 is written as Parquet to that path, which must not exist yet; otherwise its first rows
-are printed.
+are printed.  ``--strict`` makes ``integrity_suite`` exit with an error when any test
+fails, after reporting all of them.
 """
 
 from __future__ import annotations
@@ -30,8 +31,18 @@ def main(argv=None) -> int:
     parser.add_argument("--out")
     parser.add_argument("--master")
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--strict", action="store_true",
+                        help="integrity_suite: fail when any test fails")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
+    if args.job == "integrity_suite":
+        report = jobs.integrity_suite(spark, args.data_dir)
+        report.show(truncate=False)
+        failed = [r["test"] for r in report.collect() if not r["passed"]]
+        if args.strict and failed:
+            print("failed: " + ", ".join(failed), file=sys.stderr)
+            return 1
+        return 0
     result = getattr(jobs, args.job)(spark, args.data_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
