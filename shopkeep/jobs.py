@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopkeep.plans import generate, ingest, layout, maintenance, quality, reports
+from shopkeep.operators.sizing import share_if_large
 from shopkeep.schema import LOAD_ORDER, TABLES
 from shopkeep.session import apply_job_conf, new_work_dir
 from shopkeep.sources import load_distinct, load_table
@@ -48,6 +49,11 @@ def _all(spark, data_dir, distinct=True):
     return {n: loader(spark, data_dir, n) for n in LOAD_ORDER}
 
 
+def _all_shared(spark, data_dir):
+    """Distinct tables for jobs that read each of them in several branches."""
+    return {n: share_if_large(df) for n, df in _all(spark, data_dir).items()}
+
+
 def _write_read(spark: SparkSession, df: DataFrame, label: str, name: str) -> DataFrame:
     path = os.path.join(new_work_dir(spark, label), name)
     df.write.mode("errorifexists").parquet(path)
@@ -224,7 +230,7 @@ def check_type_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Child rows whose foreign key matches no parent, over the eleven declared edges."""
-    return quality.foreign_key_violations(_all(spark, data_dir))
+    return quality.foreign_key_violations(_all_shared(spark, data_dir))
 
 
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,7 +258,7 @@ def check_key_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def integrity_suite(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The ten integrity tests; with ``strict`` the run fails when any test fails."""
-    report = quality.integrity_suite(_all(spark, data_dir), _all(spark, data_dir, False))
+    report = quality.integrity_suite(_all_shared(spark, data_dir), _all(spark, data_dir, False))
     if strict:
         quality.assert_integrity(report)
     return report

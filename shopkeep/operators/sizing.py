@@ -27,6 +27,21 @@ def estimated_bytes(df: DataFrame) -> int:
     return size if isinstance(size, int) else int(str(size))
 
 
+def share_if_large(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder when it is large, for jobs that read it
+    in several branches.
+
+    Spark re-runs a DataFrame's scan and shuffles in every branch that reads it.  Above
+    the size threshold one write is cheaper than repeating those shuffles; below it the
+    inline plan is cheaper.
+    """
+    if estimated_bytes(df) < chunk_threshold(df):
+        return df
+    from shopkeep.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def chunk_threshold(df: DataFrame) -> int:
     value = df.sparkSession.conf.get(CHUNK_MIN_BYTES_CONF, None)
     return int(value) if value else CHUNK_MIN_BYTES

@@ -28,3 +28,12 @@ def test_chunked_path_matches_reference_sql(chunked, data_root, name):
     s_cols, d_cols, s_rows, d_rows = compare(df, duck_connection(data_dir), reference_sql(name))
     assert s_cols == d_cols
     assert s_rows == d_rows
+
+
+@pytest.mark.parametrize("name", ["integrity_suite", "check_foreign_keys"])
+def test_shared_tables_path_matches_reference_sql(chunked, data_root, name):
+    data_dir = os.path.join(data_root, "odd")
+    df = getattr(jobs, name)(chunked, data_dir)
+    s_cols, d_cols, s_rows, d_rows = compare(df, duck_connection(data_dir), reference_sql(name))
+    assert s_cols == d_cols
+    assert s_rows == d_rows
