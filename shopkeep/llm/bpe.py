@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,9 +31,9 @@ from shopkeep.llm.tables import ship_file
 WORDS = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-BATCH_BYTES = 4 << 20
-PAIRS_KEPT = 1_000_000
-WORDS_KEPT = 200_000
+BATCH_BYTES = 2 << 20
+PAIRS_KEPT = 300_000
+WORDS_KEPT = 100_000
 _NEVER = 1 << 60
 
 
@@ -141,8 +142,9 @@ class Bpe:
                     ids += found
         return ids
 
-    def encode_pieces(self, pieces: list[str]) -> list[np.ndarray]:
-        return [np.array(self.encode(piece), dtype=np.uint32) for piece in pieces]
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece, as 32-bit integers."""
+        return [array("I", self.encode(piece)).tobytes() for piece in pieces]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids, special tokens included; bytes that form no character become U+FFFD."""
@@ -169,9 +171,9 @@ def encode_batch(texts: pa.Array, cache: PieceCache) -> Iterator[np.ndarray]:
         pieces, first = split_pieces(part)
         distinct = pieces.dictionary_encode()
         found = cache(distinct.dictionary.to_pylist())
-        length = np.array([len(x) for x in found], dtype=np.int64)
+        length = np.array([len(x) // 4 for x in found], dtype=np.int64)
         start = np.cumsum(length) - length
-        ids = np.concatenate(found) if found else np.zeros(0, np.uint32)
+        ids = np.frombuffer(b"".join(found), dtype=np.uint32)
         which = distinct.indices.to_numpy()
         for a, b in zip(first[:-1], first[1:], strict=True):
             yield gather(ids, start[which[a:b]], length[which[a:b]])

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopkeep.llm.components import connected_components
+from shopkeep.llm.pieces import byte_batches
 from shopkeep.llm.shingles import shingle_sets
 from shopkeep.llm.tables import written
 from shopkeep.operators.joins import broadcast_if_small
@@ -37,6 +38,7 @@ PARTS, WHOLE = 75, 100
 FREQUENT, MOST_FREQUENT = 64, 200_000
 STAR_ROWS = 1024  # documents of a block that are tried with one leading document
 CELL_ROWS = 2048  # documents of a block that are compared in one place
+BATCH_BYTES = 1 << 20  # of text, handled at a time
 SEARCH_ROWS = 256  # documents that one search looks through
 
 
@@ -90,7 +92,8 @@ def parity_sketch(shingles: np.ndarray) -> np.ndarray:
     places, odd = np.unique(shingles & np.uint64(64 * words - 1), return_counts=True)
     places = places[odd % 2 == 1]
     sketch = np.zeros(words, dtype=np.uint64)
-    np.bitwise_xor.at(sketch, (places % np.uint64(words)).astype(np.int64), np.uint64(1) << (places // np.uint64(words)))
+    # The lowest six bits say which bit of a word, so that halves of a sketch can be laid over each other.
+    np.bitwise_xor.at(sketch, (places >> np.uint64(6)).astype(np.int64), np.uint64(1) << (places & np.uint64(63)))
     return sketch
 
 
@@ -116,27 +119,32 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _frequent(texts: DataFrame, width: int) -> np.ndarray:
-    """Shingles that many documents have among their first; a bounded list that only affects speed."""
+    """Shingles that many documents have among their first; a bounded list that only affects speed.
+
+    Each batch reports those that several of its documents share, so counts are a little low.
+    """
     none = np.zeros(0, dtype=np.uint64)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_first_shingles(s, none) for s in shingle_sets(batch.column(0), width) if len(s)]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["key"])
-
-    counts = texts.select("text").mapInArrow(keys, "key long").groupBy("key").count()
-    top = counts.where(F.col("count") >= FREQUENT).orderBy(F.desc("count"), "key").limit(MOST_FREQUENT).toPandas()
+            found = [np.zeros(0, dtype=np.uint64)]
+            for part in byte_batches(batch.column(0), BATCH_BYTES):
+                found += [_first_shingles(s, none) for s in shingle_sets(part, width) if len(s)]
+            key, times = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(key[times > 1].view(np.int64)), pa.array(times[times > 1], pa.int64())], ["key", "times"])
+
+    counts = texts.select("text").mapInArrow(keys, "key long, times long").groupBy("key").agg(F.sum("times").alias("times"))
+    top = counts.where(F.col("times") >= FREQUENT).orderBy(F.desc("times"), "key").limit(MOST_FREQUENT).toPandas()
     return np.sort(top["key"].to_numpy(dtype=np.int64).view(np.uint64))
 
 
 def _profiles(texts: DataFrame, width: int, frequent: np.ndarray) -> DataFrame:
     """Of each document: size and digest of its set, its first shingles and its sketch."""
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = shingle_sets(batch.column(1), width)
+        for ids, part in _slices(batches, BATCH_BYTES):
+            sets = shingle_sets(part, width)
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
+                ids, pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                 pa.array([_first_shingles(s, frequent).view(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64())),
                 pa.array([parity_sketch(s).tobytes() for s in sets], pa.binary()),
@@ -145,6 +153,15 @@ def _profiles(texts: DataFrame, width: int, frequent: np.ndarray) -> DataFrame:
     return texts.mapInArrow(profile, "id long, size long, digest binary, keys array<long>, sketch binary")
 
 
+def _slices(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Rows of (id, text) in slices of about ``most_bytes``."""
+    for batch in batches:
+        at = 0
+        for part in byte_batches(batch.column(1), most_bytes):
+            yield batch.column(0).slice(at, len(part)), part
+            at += len(part)
+
+
 def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Tables of consecutive rows that agree in ``keys``, from batches sorted by them."""
     rest: list[pa.RecordBatch] = []
@@ -241,9 +258,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
         .unionByName(searches.select(F.col("b").alias("id"), F.struct("a", "part").alias("search"))))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [s.tobytes() for s in shingle_sets(batch.column(3), width)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, pa.large_binary()).cast(pa.binary())], ["a", "part", "id", "set"])
+        for keys, part in _slices(batches, BATCH_BYTES):
+            found = [s.tobytes() for s in shingle_sets(part, width)]
+            yield pa.RecordBatch.from_arrays([*keys.flatten(), pa.array(found, pa.binary())], ["a", "part", "id", "set"])
 
     def search(run: pa.Table) -> list[tuple[int, int]]:
         one, ids = run["a"][0].as_py(), run["id"].to_numpy()
@@ -253,7 +270,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
         similar = InvertedLists([found[i] for i in others]).similar(found[query])
         return [(one, int(ids[others[i]])) for i in similar]
 
-    rows = texts.join(broadcast_if_small(wanted), "id").select("search.a", "search.part", "id", "text")
+    rows = texts.join(broadcast_if_small(wanted), "id").select(F.struct("search.a", "search.part", "id").alias("keys"), "text")
     return _pairs_of_runs(rows.mapInArrow(sets, "a long, part long, id long, set binary"), ["a", "part"], ["id"], search)
 
 
@@ -268,11 +285,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, id_col: str = "doc_id", tex
     texts = _texts(docs, id_col, text_col)
     profiles = written(_profiles(texts, width, _frequent(texts, width)))
     full = profiles.where("size > 0")
-    unique = written(full.groupBy("digest").agg(F.min(F.struct("id", "size", "keys", "sketch")).alias("p")).select("digest", "p.*"))
+    first = written(full.groupBy("digest").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")))
+    copies = full.select("id", "digest").join(first.where("copies > 1"), "digest").where("id > first_id").select("id")
+    unique = full.join(broadcast_if_small(written(copies)), "id", "left_anti")
 
     # Blocks: documents that share one of their first shingles.  Equal blocks are kept once.
     keyed = unique.select("id", F.explode("keys").alias("key"))
-    members = F.struct(F.count("*").alias("rows"), F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y"))
+    members = F.struct(F.count("*").alias("rows"), F.min("id").alias("least"), F.bit_xor(F.xxhash64("id")).alias("all"))
     blocks = written(keyed.groupBy("key").agg(members.alias("members")).where("members.rows > 1").groupBy("members").agg(F.min("key").alias("key")))
     rows = written(keyed.join(broadcast_if_small(blocks.select("key", "members.rows")), "key")
                    .join(unique.select("id", "size", "sketch"), "id"))
@@ -292,7 +311,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, id_col: str = "doc_id", tex
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
 
-    stands = unique.select("digest", F.col("id").alias("first_id")).join(
+    stands = first.join(
         groups.withColumnRenamed("id", "first_id"), "first_id", "left").select("digest", F.coalesce("component", "first_id").alias("component"))
     return profiles.join(stands, "digest", "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))

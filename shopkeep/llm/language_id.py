@@ -26,7 +26,7 @@ UNKNOWN = "und"
 WEIGHTS = 1 << 16
 # Training uses at most so many documents, and of these so many segments of SEGMENT words.
 TRAINING_DOCS, TRAINING_SEGMENTS, SEGMENT = 1500, 16_000, 16
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 # Letters: a-z and A-Z, and all bytes of characters beyond ASCII.
 _letters = np.zeros(256, dtype=bool)

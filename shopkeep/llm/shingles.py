@@ -74,7 +74,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
 
 
-def shingle_sets(texts: pa.Array, width: int = 5, block_bytes: int = 4 << 20) -> list[np.ndarray]:
+def shingle_sets(texts: pa.Array, width: int = 5, block_bytes: int = 1 << 20) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text, as unsigned 64-bit integers."""
     data, offsets = text_bytes(texts)
     out: list[np.ndarray] = []

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shopkeep.llm.pieces import PieceCache, byte_batches, split_pieces
 from shopkeep.llm.tables import ship_file
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 ENCODE_BYTES = 256 << 10
 
 
