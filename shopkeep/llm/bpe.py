@@ -32,8 +32,8 @@ WORDS = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 BATCH_BYTES = 2 << 20
-PAIRS_KEPT = 300_000
-WORDS_KEPT = 100_000
+PAIRS_KEPT = 500_000
+WORDS_KEPT = 200_000
 _NEVER = 1 << 60
 
 

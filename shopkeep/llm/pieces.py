@@ -59,7 +59,7 @@ class PieceCache:
     frequent pieces stay.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], size: int = 100_000):
+    def __init__(self, encode: Callable[[list[str]], list], size: int = 200_000):
         self.encode, self.size = encode, size
         self.recent: dict[str, object] = {}
         self.older: dict[str, object] = {}
