@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopkeep.llm import bpe, jaccard_join, language_id, line_dedup, mixing
 from shopkeep.llm.jobs import language_model, tokenizer_file
-from shopkeep.llm.tables import read_table
+from shopkeep.llm.tables import free_name, read_table
 from shopkeep.session import new_work_dir
 
 # A document is rejected if no language has at least this mean probability over its words.
@@ -20,15 +20,17 @@ LEAST_LANGUAGE_SCORE = 0.4
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters, or in no language that the labelled ones are in."""
-    found = language_id.identify_languages(docs, language_model(docs))
-    known = (F.col("language.name") != language_id.UNKNOWN) & (F.col("language.score") >= LEAST_LANGUAGE_SCORE)
+    name = free_name(docs, "language")
+    found = language_id.identify_languages(docs, language_model(docs), out_col=name)
+    known = (F.col(name)["name"] != language_id.UNKNOWN) & (F.col(name)["score"] >= LEAST_LANGUAGE_SCORE)
     return found.where(known).select(*docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Delete long runs of lines that occur earlier; documents that keep no word go."""
-    cleaned = line_dedup.remove_repeated_lines(docs)
-    kept = cleaned.where((F.col("lines.removed") == 0) | (mixing.word_count(F.col("text")) > 0))
+    name = free_name(docs, "lines")
+    cleaned = line_dedup.remove_repeated_lines(docs, out_col=name)
+    kept = cleaned.where((F.col(name)["removed"] == 0) | (mixing.word_count(F.col("text")) > 0))
     return _with_length(kept.select(*docs.columns))
 
 
@@ -41,8 +43,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights."""
-    mixed = mixing.mix(docs).where("mix.copies > 0")
-    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("mix.copies"))).alias("_copy")).drop("_copy")
+    name = free_name(docs, "mix")
+    mixed = mixing.mix(docs, out_col=name).where(F.col(name)["copies"] > 0)
+    return mixed.withColumn(name, F.explode(F.sequence(F.lit(1).cast("long"), F.col(name)["copies"]))).drop(name)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -212,8 +212,8 @@ def label_words(text: str, model: LanguageModel) -> list[str]:
     return [model.languages[i] for i in model.word_odds(find_words(pa.array([text]))).argmax(axis=1)]
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add struct column ``language`` with ``name`` and ``score`` (0 to 1) to all rows and columns of ``docs``.
+def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", out_col: str = "language") -> DataFrame:
+    """Add struct column ``out_col`` (replacing one of that name) with ``name`` and ``score`` (0 to 1) to all rows and columns of ``docs``.
 
     The whole text is read, and nothing else of a row.  The name is ``und``, with score 0, if the text is null or has no letter,
     or if the model knows no language.
@@ -223,4 +223,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
         names, scores = identify_batch(pa.array(texts, pa.string(), from_pandas=True), model)
         return pd.DataFrame({"name": names, "score": scores})
 
-    return docs.withColumn("language", identify(F.col(text_col).cast("string")))
+    return docs.withColumn(out_col, identify(F.col(text_col).cast("string")))

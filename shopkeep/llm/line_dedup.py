@@ -56,10 +56,12 @@ def repeated_lines(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
         F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("lines"))
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text", out_col: str = "lines"
+) -> DataFrame:
     """``docs`` with later repeats of long runs of lines deleted from their texts.
 
-    All columns stay; struct column ``lines`` is added with ``total``, ``removed`` (numbers of
+    All columns stay; struct column ``out_col`` is added, or replaces one of that name, with ``total``, ``removed`` (numbers of
     lines) and ``removed_words``.  The first occurrence of a run stays.  Blank lines inside a deleted run go with
     it.  A null text stays null, and a text that is deleted whole becomes empty.  Ids are
     expected to be unique; rows that share one are treated as one document and may lose
@@ -77,5 +79,6 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50, id_col: str = "d
         F.when(F.col("lines").isNull(), 0).otherwise(F.size(dropped)).alias("removed"),
         F.when(F.col("lines").isNull(), 0).otherwise(
             F.coalesce(F.regexp_count(F.array_join(dropped, "\n"), F.lit(WORD)), F.lit(0))).alias("removed_words"))
-    columns = [text.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns]
-    return joined.select(*columns, facts.alias("lines"))
+    cleaned = joined.select("doc", text.alias("cleaned"), facts.alias("facts"))
+    columns = [F.col("cleaned" if c == text_col else f"doc.`{c}`").alias(c) for c in docs.columns if c != out_col]
+    return cleaned.select(*columns, F.col("facts").alias(out_col))

@@ -65,10 +65,11 @@ def _odds_rank(expected: Column, doc_id: Column, seed: int) -> Column:
 def mix(
     docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copies: int = 3, seed: int = 17,
     id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+    out_col: str = "mix",
 ) -> DataFrame:
     """Say how many copies of each document the mix takes.
 
-    Returns ``docs`` with struct column ``mix``: ``size`` (words), ``source_size``, ``target``
+    Returns ``docs`` with struct column ``out_col``, which replaces one of that name: ``size`` (words), ``source_size``, ``target``
     (both of its source), ``copies`` (0 to ``most_copies``) and ``taken`` (``copies * size``).
     A source's taken words differ from its target by less than the size of one document,
     usually by a few words.  Documents without words are never taken.  A null source is a source.
@@ -109,9 +110,9 @@ def mix(
         .select("source", "stop", (F.col("left") - F.coalesce("used", "before")).alias("gap"))
     )
     plan = written(_joined(targets, cut))
-    # A few more documents, eight of each size class at most, bring the sum close to the target.
+    # A few more documents, 64 of each size class at most, bring the sum close to the target.
     beyond = with_rank(sizes, plan, "id").where((F.struct("rank", "id") >= F.col("stop")) & F.col("rank").isNotNull())
-    offered = beyond.groupBy("source", F.floor(F.log2("size")).alias("class"), F.pmod(F.hash("id"), F.lit(8)).alias("member")).agg(
+    offered = beyond.groupBy("source", F.floor(F.log2("size")).alias("class"), F.pmod(F.hash("id"), F.lit(64)).alias("member")).agg(
         F.min(F.struct("rank", "id", "size")).alias("best"), F.first("gap").alias("gap"))
     state = F.struct(F.first("gap").alias("gap"), F.expr("cast(array() as array<bigint>)").alias("ids"))
     fillers = offered.groupBy("source").agg(
@@ -132,8 +133,9 @@ def mix(
     once_more = F.col("rank").isNotNull() & (
         F.col("stop").isNull() | (F.struct("rank", "id") < F.col("stop")) | F.coalesce(F.array_contains("fillers", F.col("id").cast("long")), F.lit(False)))
     copies = F.when(F.col("size") > 0, F.col("certain") + once_more.cast("long")).otherwise(0)
-    return fate.withColumn("copies", copies).select(
-        "doc.*", F.struct("size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")).alias("mix"))
+    mixed = fate.withColumn("copies", copies).select(
+        "doc", F.struct("size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")).alias("fate"))
+    return mixed.select(*[F.col(f"doc.`{c}`").alias(c) for c in docs.columns if c != out_col], F.col("fate").alias(out_col))
 
 
 def _joined(sources: DataFrame, more: DataFrame) -> DataFrame:

@@ -106,10 +106,10 @@ def train_url_model(labelled: DataFrame, penalty: float = 0.001) -> PipelineMode
     return Pipeline(stages=[counts, regression]).fit(rows)
 
 
-def filter_urls(pages: DataFrame, rules: dict[str, str], labelled: DataFrame, url_col: str = "url") -> DataFrame:
+def filter_urls(pages: DataFrame, rules: dict[str, str], labelled: DataFrame, url_col: str = "url", out_col: str = "judged") -> DataFrame:
     """Judge every URL of ``pages``; ``rules`` maps rules to ``allow`` or ``block``.
 
-    Returns all columns of ``pages`` and struct column ``judged``: host, path, rule (null if
+    Returns all columns of ``pages`` and struct column ``out_col``, which replaces one of that name: host, path, rule (null if
     none fits) and verdict, which is the rule's, else the classifier's.  A null URL, or one
     without ``://``, has an empty host and path; such a URL is allowed, as nothing speaks
     against it.
@@ -119,4 +119,5 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], labelled: DataFrame, ur
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     scored = train_url_model(labelled).transform(split.withColumns({"rule": rule, "listed": verdict, "url_grams": _grams(F.col("host"), F.col("path"))}))
     learned = F.when((F.col("url_blocked") == 1) & (F.concat("host", "path") != ""), "block").otherwise("allow")
-    return scored.select("page.*", F.struct("host", "path", "rule", F.coalesce("listed", learned).alias("verdict")).alias("judged"))
+    judged = scored.select("page", F.struct("host", "path", "rule", F.coalesce("listed", learned).alias("verdict")).alias("result"))
+    return judged.select(*[F.col(f"page.`{c}`").alias(c) for c in pages.columns if c != out_col], F.col("result").alias(out_col))
