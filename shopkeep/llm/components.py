@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from shopkeep.llm.tables import written
 
 
+def _flat(edges: DataFrame) -> bool:
+    """Whether every id hangs on one other id at most, on which all of its component hangs."""
+    ends = edges.select(F.col("a").alias("id"), F.col("b").alias("top")).unionByName(
+        edges.select(F.col("b").alias("id"), F.lit(None).cast(edges.schema["b"].dataType).alias("top")))
+    found = ends.groupBy("id").agg(F.min("top").alias("low"), F.max("top").alias("high"), F.count(F.when(F.col("top").isNull(), 1)).alias("below"))
+    return found.where("low is not null and (below > 0 or low <> high)").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id can reach: ``id`` and ``component``.
 
@@ -16,8 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     The number of rounds grows with the logarithm of the number of ids.
     """
     edges = written(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
-    while True:
+    while not _flat(edges):
         # Larger neighbours: each id knows all its neighbours, and hangs the larger ones on the least.
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
@@ -30,9 +37,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = written(
             small.select(F.col("b").alias("a"), F.col("least").alias("b"))
             .unionByName(least.select("a", F.col("least").alias("b"))).where("a <> b").distinct())
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == before:
-            break
-        before = now
     roots = edges.select(F.col("b").alias("id")).distinct().select("id", F.col("id").alias("component"))
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)
