@@ -134,6 +134,23 @@ def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.repeat_purchase_rate(customers, orders)
 
 
+def gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, revenue, cost and margin of each product by month."""
+    products, orders, lines = _t(spark, data_dir, "products", "shop_orders", "order_lines")
+    return reports.gross_margin(products, orders, lines)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products ordered together, with how much more often than chance."""
+    return reports.products_bought_together(*_t(spark, data_dir, "order_lines"))
+
+
+def status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long orders stay in each status, by month."""
+    orders, updates = _t(spark, data_dir, "shop_orders", "status_updates")
+    return reports.status_durations(orders, updates)
+
+
 def order_line_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the line-level fact table (order, customer, product, category) and returns it."""
     l, o, c, p, k = _t(spark, data_dir, "order_lines", "shop_orders", "customers", "products",

@@ -263,6 +263,67 @@ def repeat_purchase_rate(customers: DataFrame, orders: DataFrame) -> DataFrame:
         (F.col("repeaters") / F.col("buyers")).cast("double").alias("rate"))
 
 
+def gross_margin(products: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Units, revenue, cost and margin of each product by month of order.
+
+    Revenue uses the price at sale, cost the product's stored cost.  Lines of cancelled or
+    missing orders, of missing products, or without a price or cost are left out.
+    """
+    sold = orders.where("status <> 'cancelled'").select("order_id", F.trunc("ordered_at", "month").alias("month"))
+    cost = F.col("quantity").cast("decimal(10,0)") * F.col("cost")
+    out = (
+        lines.where("unit_price is not null").join(sold, "order_id")
+        .join(broadcast_if_small(products.where("cost is not null").select("product_id", "cost")), "product_id")
+        .groupBy("product_id", "month")
+        .agg(F.sum("quantity").cast("bigint").alias("units"), F.sum(money.line_amount()).cast(SUM).alias("revenue"),
+             F.sum(cost).cast(SUM).alias("cost"))
+        .withColumn("margin", (F.col("revenue") - F.col("cost")).cast(SUM)))
+    share = money.div_round_half_away(money.cents(F.col("margin")) * F.lit(10000), money.cents(F.col("revenue")))
+    return out.withColumn("margin_pct", F.when(F.col("revenue") > 0, money.hundredths_to_decimal(share)))
+
+
+def products_bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of products held by the same orders, and how much more often than chance.
+
+    An order counts once for a pair, however many lines it has.  lift = orders with both ×
+    all orders / (orders with one × orders with the other).
+    """
+    held = lines.select("order_id", "product_id").distinct()
+    per_product = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    all_orders = held.agg(F.count_distinct("order_id").alias("all_orders"))
+    other = held.select("order_id", F.col("product_id").alias("product_b"))
+    pairs = (held.withColumnRenamed("product_id", "product_a").join(other, "order_id")
+             .where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")))
+    counted = (pairs.join(per_product.select(F.col("product_id").alias("product_a"), F.col("n").alias("with_a")), "product_a")
+               .join(per_product.select(F.col("product_id").alias("product_b"), F.col("n").alias("with_b")), "product_b")
+               .crossJoin(F.broadcast(all_orders)))  # one row
+    return counted.select(
+        "product_a", "product_b", "orders", (F.col("orders") / F.col("with_a")).alias("a_to_b"),
+        (F.col("orders") / F.col("with_b")).alias("b_to_a"),
+        (F.col("orders") * F.col("all_orders") / (F.col("with_a") * F.col("with_b"))).alias("lift"))
+
+
+def status_durations(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """How long orders stay in each status, by month in which the stay begins, in hours.
+
+    Neighbouring writes of one status are one stay, which ends when the next begins.  Writes of
+    unknown labels or for missing orders are ignored.  The median and the 90th percentile
+    are durations that occurred.
+    """
+    in_order = Window.partitionBy("order_id").orderBy("updated_at", "update_id")
+    valid = updates.where(F.col("status").isin(*ORDER_STATUS)).join(orders.select("order_id"), "order_id", "left_semi")
+    stays = (valid.withColumn("before", F.lag("status").over(in_order))
+             .where("before is null or before <> status")
+             .withColumn("until", F.lead("updated_at").over(in_order))
+             .withColumn("micros", F.unix_micros("until") - F.unix_micros("updated_at")))
+    hours = lambda micros: micros / F.lit(3.6e9)
+    return stays.groupBy("status", F.trunc("updated_at", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("stays"), F.count("micros").alias("ended"),
+        hours(F.sum("micros") / F.count("micros")).alias("mean_hours"),
+        hours(F.expr("percentile_disc(0.5) within group (order by micros)")).alias("median_hours"),
+        hours(F.expr("percentile_disc(0.9) within group (order by micros)")).alias("p90_hours"))
+
+
 def order_line_facts(lines: DataFrame, orders: DataFrame, customers: DataFrame,
                      products: DataFrame, categories: DataFrame) -> DataFrame:
     """One wide row per line with its order, customer, product and category.
