@@ -298,6 +298,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, id_col: str = "doc_id", tex
 
     deal = lambda most: F.pmod(F.xxhash64("id", "key"), F.ceil(F.col("rows") / most))
     stars = _pairs_of_runs(rows.withColumn("part", deal(STAR_ROWS)).drop("rows"), ["key", "part"], ["size", "id"], _star)
+    # A document may have met a leading document in each of its blocks; two are enough to merge a group.
+    stars = stars.groupBy("b").agg(F.array_distinct(F.array(F.min("a"), F.max("a"))).alias("a")).select(F.explode("a").alias("a"), "b")
     links = written(_verified(stars, texts, width))
     groups = connected_components(links)
 
