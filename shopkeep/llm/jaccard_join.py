@@ -10,9 +10,11 @@ that matters for the groups, in these steps:
 3. A parity sketch of each set gives a lower bound on how much two sets differ.  It rules out
    nearly all pairs of a block that are not similar, and no similar ones.
 4. What remains is searched exactly, as a T-occurrence problem (see :class:`InvertedLists`).
-   First each document of a block is tried with one leading document.  Once the links
-   found are merged into groups, only pairs between different groups are left, and all of
-   these are tried.  So a group of n copies needs about n comparisons, not n * n.
+   First each document of a block is tried with one leading document.  Links that are found
+   merge documents into groups, which leaves pairs between different groups only.  Of these,
+   each document is tried with the few whose sketches are closest to its own; after
+   merging again, all pairs that are left are tried.  So a group of n copies needs
+   about n comparisons, not n * n.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,7 @@ PARTS, WHOLE = 75, 100
 FREQUENT, MOST_FREQUENT = 64, 200_000
 STAR_ROWS = 1024  # documents of a block that are tried with one leading document
 CELL_ROWS = 2048  # documents of a block that are compared in one place
+CLOSEST = 4  # documents of other groups that each one is tried with before all the rest
 BATCH_BYTES = 1 << 20  # of text, handled at a time
 SEARCH_ROWS = 256  # documents that one search looks through
 
@@ -97,13 +101,17 @@ def parity_sketch(shingles: np.ndarray) -> np.ndarray:
     return sketch
 
 
-def may_be_similar(sketch: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Which of ``others`` (sketches of one length, as rows) could be similar to ``sketch``; never misses one."""
+def distance(sketch: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How far ``others`` (sketches of one length, as rows) are from ``sketch``, as a share of both sizes.
+
+    It is infinite where the sets can't be similar, and never for similar ones.
+    """
     words = min(len(sketch), others.shape[1])
     fold = lambda s: np.bitwise_xor.reduce(s.reshape(*s.shape[:-1], -1, words), axis=-2)  # of longer to shorter ones
     differing = np.bitwise_count(fold(others) ^ fold(sketch)).sum(axis=1, dtype=np.int64)
-    return (differing <= size + sizes - 2 * least_overlap(size, sizes)) & (
+    possible = (differing <= size + sizes - 2 * least_overlap(size, sizes)) & (
         WHOLE * np.minimum(size, sizes) >= PARTS * np.maximum(size, sizes))
+    return np.where(possible, differing / (size + sizes), np.inf)
 
 
 def _first_shingles(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
@@ -200,50 +208,63 @@ def _pairs_of_runs(rows: DataFrame, keys: list[str], order: list[str], pairs: Ca
     return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(apply, "a long, b long").distinct()
 
 
-def _members(run: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    return run["id"].to_numpy(), run["size"].to_numpy(), [np.frombuffer(s, dtype=np.uint64) for s in run["sketch"].to_pylist()]
+class Members:
+    """The documents of a run with their sketches, as one matrix for each length of sketch."""
+
+    def __init__(self, run: pa.Table):
+        self.ids, self.sizes = run["id"].to_numpy(), run["size"].to_numpy()
+        sketches = run["sketch"].to_pylist()
+        self.words = np.array([len(s) // 8 for s in sketches])
+        self.row = np.zeros(len(sketches), dtype=np.int64)
+        self.sketches: dict[int, np.ndarray] = {}
+        for words in np.unique(self.words).tolist():
+            at = np.flatnonzero(self.words == words)
+            self.row[at] = np.arange(len(at))
+            self.sketches[words] = np.frombuffer(b"".join(sketches[i] for i in at), dtype=np.uint64).reshape(-1, words)
+
+    def distances(self, one: int, others: np.ndarray) -> np.ndarray:
+        """The :func:`distance` of each of ``others`` from ``one``."""
+        sketch, size = self.sketches[int(self.words[one])][self.row[one]], int(self.sizes[one])
+        sizes, found = self.sizes[others], np.full(len(others), np.inf)
+        fits = WHOLE * np.minimum(size, sizes) >= PARTS * np.maximum(size, sizes)
+        for words, sketches in self.sketches.items():
+            at = np.flatnonzero(fits & (self.words[others] == words))
+            if len(at):
+                found[at] = distance(sketch, size, sketches[self.row[others[at]]], sizes[at])
+        return found
 
 
 def _star(run: pa.Table) -> list[tuple[int, int]]:
     """Pair each document with the first leading document that it may be similar to; others lead themselves."""
-    ids, sizes, sketches = _members(run)
-    pairs, waiting = [], np.arange(len(ids))
+    members = Members(run)
+    pairs, waiting = [], np.arange(len(members.ids))
     for _ in range(16):  # what is left after that is for the second step
         if len(waiting) < 2:
             break
         head, waiting = waiting[0], waiting[1:]
-        fits = _compared(head, waiting, sizes, sketches)
-        pairs += [(int(ids[head]), int(ids[i])) for i in waiting[fits]]
+        fits = np.isfinite(members.distances(head, waiting))
+        pairs += [(int(members.ids[head]), int(i)) for i in members.ids[waiting[fits]]]
         waiting = waiting[~fits]
     return pairs
 
 
-def _compared(one: int, others: np.ndarray, sizes: np.ndarray, sketches: list[np.ndarray]) -> np.ndarray:
-    fits = WHOLE * np.minimum(sizes[one], sizes[others]) >= PARTS * np.maximum(sizes[one], sizes[others])
-    lengths = np.array([len(sketches[i]) if fit else 0 for i, fit in zip(others, fits, strict=True)])
-    for words in np.unique(lengths[fits]):
-        at = np.flatnonzero(lengths == words)
-        rows = np.stack([sketches[i] for i in others[at]])
-        fits[at] = may_be_similar(sketches[one], int(sizes[one]), rows, sizes[others[at]])
-    return fits
-
-
-def _between_groups(run: pa.Table) -> list[tuple[int, int]]:
-    """All pairs of documents of different groups that may be similar."""
-    ids, sizes, sketches = _members(run)
+def _between_groups(run: pa.Table, closest: int | None) -> list[tuple[int, int]]:
+    """Pairs of documents of different groups that may be similar: all, or the ``closest`` of each document."""
     groups, parts = run["group"].to_numpy(), run["part"].to_numpy()
     across = run["cell_a"][0].as_py() != run["cell_b"][0].as_py()
     names, counts = np.unique(groups, return_counts=True)
     if len(names) == 1:
         return []
-    pairs = []
-    todo = np.ones(len(ids), dtype=bool)
+    members, pairs = Members(run), []
+    todo = np.ones(len(groups), dtype=bool)
     # The largest group needs no turn of its own: all others are compared with it.
     for one in np.flatnonzero(groups != names[counts.argmax()]):
         todo[one] = False
         others = np.flatnonzero((groups != groups[one]) & (todo | (groups == names[counts.argmax()])) & ((parts != parts[one]) | (not across)))
         if len(others):
-            pairs += [(int(ids[one]), int(ids[i])) for i in others[_compared(one, others, sizes, sketches)]]
+            far = members.distances(one, others)
+            near = np.argsort(far, kind="stable")[:closest]
+            pairs += [(int(members.ids[one]), int(i)) for i in members.ids[others[near[np.isfinite(far[near])]]]]
     return pairs
 
 
@@ -300,18 +321,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, id_col: str = "doc_id", tex
     stars = _pairs_of_runs(rows.withColumn("part", deal(STAR_ROWS)).drop("rows"), ["key", "part"], ["size", "id"], _star)
     # A document may have met a leading document in each of its blocks; two are enough to merge a group.
     stars = stars.groupBy("b").agg(F.array_distinct(F.array(F.min("a"), F.max("a"))).alias("a")).select(F.explode("a").alias("a"), "b")
-    links = written(_verified(stars, texts, width))
-    groups = connected_components(links)
+    groups = connected_components(_verified(stars, texts, width))
 
-    grouped = rows.join(groups.withColumnRenamed("component", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
-    open_blocks = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
     cells = F.explode(F.transform(F.sequence(F.lit(0), F.ceil(F.col("rows") / CELL_ROWS) - 1), _cell(F.col("part"))))
-    rest = grouped.join(open_blocks, "key").withColumn("part", deal(CELL_ROWS)).withColumn("cell", cells).select(
-        "key", F.col("cell.a").alias("cell_a"), F.col("cell.b").alias("cell_b"), "part", "id", "size", "group", "sketch")
-    bridges = _pairs_of_runs(rest, ["key", "cell_a", "cell_b"], ["id"], _between_groups)
-    more = written(_verified(bridges, texts, width))
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+    for closest in (CLOSEST, None):
+        grouped = rows.join(groups.withColumnRenamed("component", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
+        open_blocks = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
+        rest = grouped.join(open_blocks, "key").withColumn("part", deal(CELL_ROWS)).withColumn("cell", cells).select(
+            "key", F.col("cell.a").alias("cell_a"), F.col("cell.b").alias("cell_b"), "part", "id", "size", "group", "sketch")
+        bridges = _pairs_of_runs(rest, ["key", "cell_a", "cell_b"], ["id"], partial(_between_groups, closest=closest))
+        more = written(_verified(bridges, texts, width))
+        if not more.isEmpty():
+            groups = connected_components(more.unionByName(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))))
 
     stands = first.join(
         groups.withColumnRenamed("id", "first_id"), "first_id", "left").select("digest", F.coalesce("component", "first_id").alias("component"))

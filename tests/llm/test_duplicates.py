@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shopkeep.llm.exact_dedup import exact_duplicates
-from shopkeep.llm.jaccard_join import InvertedLists, least_overlap, may_be_similar, near_duplicates, parity_sketch
+from shopkeep.llm.jaccard_join import InvertedLists, distance, least_overlap, near_duplicates, parity_sketch
 from shopkeep.llm.line_dedup import remove_repeated_lines
 from tests.llm.rows import ODD, documents, words
 
@@ -72,7 +72,7 @@ def test_search_and_sketch_miss_no_similar_set():
     assert 5 < len(expected) < len(sets)
     assert InvertedLists(sets).similar(base).tolist() == expected
     sketch = parity_sketch(base)
-    passed = [i for i, s in enumerate(sets) if may_be_similar(sketch, len(base), parity_sketch(s)[None], np.array([len(s)]))[0]]
+    passed = [i for i, s in enumerate(sets) if np.isfinite(distance(sketch, len(base), parity_sketch(s)[None], np.array([len(s)]))[0])]
     assert set(expected) <= set(passed)
 
 
