@@ -10,8 +10,9 @@ that matters for the groups, in these steps:
 3. A parity sketch of each set gives a lower bound on how much two sets differ.  It rules out
    nearly all pairs of a block that are not similar, and no similar ones.
 4. What remains is searched exactly, as a T-occurrence problem (see :class:`InvertedLists`).
-   First each document of a block is tried with one leading document.  Links that are found
-   merge documents into groups, which leaves pairs between different groups only.  Of these,
+   First each document of a block is tried with one leading document; only documents with
+   other possible partners there stay in the block.  Links that are found merge
+   documents into groups, which leaves pairs between different groups only.  Of these,
    each document is tried with the few whose sketches are closest to its own; after
    merging again, all pairs that are left are tried.  So a group of n copies needs
    about n comparisons, not n * n.
@@ -42,6 +43,8 @@ FREQUENT, MOST_FREQUENT = 64, 200_000
 STAR_ROWS = 1024  # documents of a block that are tried with one leading document
 CELL_ROWS = 2048  # documents of a block that are compared in one place
 CLOSEST = 4  # documents of other groups that each one is tried with before all the rest
+LOWEST = 8  # keys of a document's blocks by which a pair that shares several blocks is told
+LEAST_WORDS = 2  # a sketch has 2 ** 2 words of 64 bits at least
 BATCH_BYTES = 1 << 20  # of text, handled at a time
 SEARCH_ROWS = 256  # documents that one search looks through
 
@@ -91,8 +94,8 @@ class InvertedLists:
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """About one bit for each shingle: whether an odd number of shingles fall on it."""
-    words = 1 << max(0, math.ceil(math.log2(max(len(shingles), 1) / 64)))
+    """One bit or more for each shingle: whether an odd number of shingles fall on it."""
+    words = 1 << max(LEAST_WORDS, math.ceil(math.log2(max(len(shingles), 1) / 64)))
     places, odd = np.unique(shingles & np.uint64(64 * words - 1), return_counts=True)
     places = places[odd % 2 == 1]
     sketch = np.zeros(words, dtype=np.uint64)
@@ -189,23 +192,23 @@ def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Tab
         yield pa.Table.from_batches(rest)
 
 
-def _pair_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
-    a, b = zip(*pairs, strict=True) if pairs else ((), ())
-    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+def _of_runs(rows: DataFrame, keys: list[str], order: list[str], find: Callable[[pa.Table], list[tuple]], columns: tuple[str, ...] = ("a", "b")) -> DataFrame:
+    """What ``find`` returns for the rows of each key, which lie sorted in one partition; each result once."""
+    def batch(found: list[tuple]) -> pa.RecordBatch:
+        values = zip(*found, strict=True) if found else [()] * len(columns)
+        return pa.RecordBatch.from_arrays([pa.array(v, pa.int64()) for v in values], list(columns))
 
-
-def _pairs_of_runs(rows: DataFrame, keys: list[str], order: list[str], pairs: Callable[[pa.Table], list[tuple[int, int]]]) -> DataFrame:
-    """Apply ``pairs`` to the rows of each key, which lie sorted in one partition."""
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out: list[tuple[int, int]] = []
+        out: list[tuple] = []
         for run in _runs(batches, keys):
-            out += pairs(run)
+            out += find(run)
             if len(out) > 50_000:
-                yield _pair_batch(out)
+                yield batch(out)
                 out = []
-        yield _pair_batch(out)
+        yield batch(out)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(apply, "a long, b long").distinct()
+    schema = ", ".join(f"{c} long" for c in columns)
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(apply, schema).distinct()
 
 
 class Members:
@@ -234,28 +237,41 @@ class Members:
         return found
 
 
-def _star(run: pa.Table) -> list[tuple[int, int]]:
-    """Pair each document with the first leading document that it may be similar to; others lead themselves."""
-    members = Members(run)
-    pairs, waiting = [], np.arange(len(members.ids))
-    for _ in range(16):  # what is left after that is for the second step
-        if len(waiting) < 2:
-            break
-        head, waiting = waiting[0], waiting[1:]
-        fits = np.isfinite(members.distances(head, waiting))
-        pairs += [(int(members.ids[head]), int(i)) for i in members.ids[waiting[fits]]]
-        waiting = waiting[~fits]
-    return pairs
+def _star(run: pa.Table) -> list[tuple[int, int | None, int | None]]:
+    """Pair each document with the first leading document that it may be similar to; others lead themselves.
+
+    Returns these pairs as (a, b, null), and (a, null, key) for each document ``a`` that may be similar to more.
+    """
+    members, key = Members(run), run["key"][0].as_py()
+    count = len(members.ids)
+    led = np.zeros(count, dtype=bool)
+    more = np.full(count, run["rows"][0].as_py() > STAR_ROWS)  # such a block has other parts
+    pairs = []
+    for one in range(count - 1):
+        others = np.arange(one + 1, count)
+        fits = others[np.isfinite(members.distances(one, others))]
+        follow = fits[:0] if led[one] else fits[~led[fits]]
+        if len(follow) < len(fits):
+            more[one] = True
+            more[fits[led[fits] | led[one]]] = True
+        led[follow] = True
+        pairs += [(int(members.ids[one]), int(i), None) for i in members.ids[follow]]
+    return pairs + [(int(i), None, key) for i in members.ids[more]]
 
 
 def _between_groups(run: pa.Table, closest: int | None) -> list[tuple[int, int]]:
-    """Pairs of documents of different groups that may be similar: all, or the ``closest`` of each document."""
+    """Pairs of documents of different groups that may be similar: all, or the ``closest`` of each document.
+
+    If all are wanted, a pair is left to an earlier block that both documents are known to be in.
+    """
     groups, parts = run["group"].to_numpy(), run["part"].to_numpy()
     across = run["cell_a"][0].as_py() != run["cell_b"][0].as_py()
     names, counts = np.unique(groups, return_counts=True)
     if len(names) == 1:
         return []
     members, pairs = Members(run), []
+    key = run["key"][0].as_py()
+    earlier = [{k for k in keys if k < key} for keys in run["lowest"].to_pylist()]
     todo = np.ones(len(groups), dtype=bool)
     # The largest group needs no turn of its own: all others are compared with it.
     for one in np.flatnonzero(groups != names[counts.argmax()]):
@@ -264,7 +280,10 @@ def _between_groups(run: pa.Table, closest: int | None) -> list[tuple[int, int]]
         if len(others):
             far = members.distances(one, others)
             near = np.argsort(far, kind="stable")[:closest]
-            pairs += [(int(members.ids[one]), int(i)) for i in members.ids[others[near[np.isfinite(far[near])]]]]
+            found = others[near[np.isfinite(far[near])]].tolist()
+            if closest is None:
+                found = [i for i in found if earlier[one].isdisjoint(earlier[i])]
+            pairs += [(int(members.ids[one]), int(members.ids[i])) for i in found]
     return pairs
 
 
@@ -292,7 +311,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
         return [(one, int(ids[others[i]])) for i in similar]
 
     rows = texts.join(broadcast_if_small(wanted), "id").select(F.struct("search.a", "search.part", "id").alias("keys"), "text")
-    return _pairs_of_runs(rows.mapInArrow(sets, "a long, part long, id long, set binary"), ["a", "part"], ["id"], search)
+    return _of_runs(rows.mapInArrow(sets, "a long, part long, id long, set binary"), ["a", "part"], ["id"], search)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -314,22 +333,27 @@ def near_duplicates(docs: DataFrame, width: int = 5, id_col: str = "doc_id", tex
     keyed = unique.select("id", F.explode("keys").alias("key"))
     members = F.struct(F.count("*").alias("rows"), F.min("id").alias("least"), F.bit_xor(F.xxhash64("id")).alias("all"))
     blocks = written(keyed.groupBy("key").agg(members.alias("members")).where("members.rows > 1").groupBy("members").agg(F.min("key").alias("key")))
-    rows = written(keyed.join(broadcast_if_small(blocks.select("key", "members.rows")), "key")
-                   .join(unique.select("id", "size", "sketch"), "id"))
+    rows = keyed.join(broadcast_if_small(blocks.select("key", "members.rows")), "key")
+    sketches = full.select("id", "size", "sketch")
 
     deal = lambda most: F.pmod(F.xxhash64("id", "key"), F.ceil(F.col("rows") / most))
-    stars = _pairs_of_runs(rows.withColumn("part", deal(STAR_ROWS)).drop("rows"), ["key", "part"], ["size", "id"], _star)
+    found = written(_of_runs(rows.join(sketches, "id").withColumn("part", deal(STAR_ROWS)), ["key", "part"], ["size", "id"], _star, ("a", "b", "key")))
     # A document may have met a leading document in each of its blocks; two are enough to merge a group.
-    stars = stars.groupBy("b").agg(F.array_distinct(F.array(F.min("a"), F.max("a"))).alias("a")).select(F.explode("a").alias("a"), "b")
+    stars = found.where("b is not null").groupBy("b").agg(F.array_distinct(F.array(F.min("a"), F.max("a"))).alias("a")).select(F.explode("a").alias("a"), "b")
     groups = connected_components(_verified(stars, texts, width))
 
+    left = found.where("b is null").select(F.col("a").alias("id"), "key")
     cells = F.explode(F.transform(F.sequence(F.lit(0), F.ceil(F.col("rows") / CELL_ROWS) - 1), _cell(F.col("part"))))
     for closest in (CLOSEST, None):
-        grouped = rows.join(groups.withColumnRenamed("component", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
-        open_blocks = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
-        rest = grouped.join(open_blocks, "key").withColumn("part", deal(CELL_ROWS)).withColumn("cell", cells).select(
-            "key", F.col("cell.a").alias("cell_a"), F.col("cell.b").alias("cell_b"), "part", "id", "size", "group", "sketch")
-        bridges = _pairs_of_runs(rest, ["key", "cell_a", "cell_b"], ["id"], partial(_between_groups, closest=closest))
+        grouped = left.join(groups.withColumnRenamed("component", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
+        open_blocks = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("rows")).where("low < high")
+        of_document = grouped.join(open_blocks.select("key", "rows"), "key").groupBy("id").agg(
+            F.min("group").alias("group"), F.sort_array(F.collect_list(F.struct("key", "rows"))).alias("blocks"))
+        placed = of_document.join(sketches, "id").select(
+            "id", "size", "group", "sketch", F.slice("blocks.key", 1, LOWEST).alias("lowest"), F.inline("blocks"))
+        rest = placed.withColumn("part", deal(CELL_ROWS)).withColumn("cell", cells).select(
+            "key", F.col("cell.a").alias("cell_a"), F.col("cell.b").alias("cell_b"), "part", "id", "size", "group", "sketch", "lowest")
+        bridges = _of_runs(rest, ["key", "cell_a", "cell_b"], ["id"], partial(_between_groups, closest=closest))
         more = written(_verified(bridges, texts, width))
         if not more.isEmpty():
             groups = connected_components(more.unionByName(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))))
