@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopkeep.llm.tables import written
+from shopkeep.llm.tables import written_compactly
 
 
 def _flat(edges: DataFrame) -> bool:
@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     smaller ones, on the smallest of them, until all hang on their component's smallest id.
     The number of rounds grows with the logarithm of the number of ids.
     """
-    edges = written(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    edges = written_compactly(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while not _flat(edges):
         # Larger neighbours: each id knows all its neighbours, and hangs the larger ones on the least.
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -34,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Smaller neighbours: each id hangs them, and itself, on the least.
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a")
-        edges = written(
+        edges = written_compactly(
             small.select(F.col("b").alias("a"), F.col("least").alias("b"))
             .unionByName(least.select("a", F.col("least").alias("b"))).where("a <> b").distinct())
     roots = edges.select(F.col("b").alias("id")).distinct().select("id", F.col("id").alias("component"))

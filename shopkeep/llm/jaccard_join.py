@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from shopkeep.llm.components import connected_components
 from shopkeep.llm.pieces import byte_batches
 from shopkeep.llm.shingles import shingle_sets
-from shopkeep.llm.tables import written
+from shopkeep.llm.tables import written, written_compactly
 from shopkeep.operators.joins import broadcast_if_small
 
 # Similarity of 75 in 100 or more.
@@ -289,11 +289,11 @@ def _between_groups(run: pa.Table, closest: int | None) -> list[tuple[int, int]]
 
 def _verified(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """The pairs (a, b) whose documents are similar, by exact search for each ``a`` among its ``b``."""
-    pairs = written(pairs)
+    pairs = written_compactly(pairs)
     parts = F.ceil(F.count("*") / SEARCH_ROWS).alias("parts")
     searches = pairs.join(pairs.groupBy("a").agg(parts), "a").select(
         "a", "b", F.pmod(F.xxhash64("b"), F.col("parts")).alias("part"))
-    wanted = written(
+    wanted = written_compactly(
         searches.select(F.col("a").alias("id"), F.struct("a", "part").alias("search")).distinct()
         .unionByName(searches.select(F.col("b").alias("id"), F.struct("a", "part").alias("search"))))
 
@@ -337,7 +337,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, id_col: str = "doc_id", tex
     sketches = full.select("id", "size", "sketch")
 
     deal = lambda most: F.pmod(F.xxhash64("id", "key"), F.ceil(F.col("rows") / most))
-    found = written(_of_runs(rows.join(sketches, "id").withColumn("part", deal(STAR_ROWS)), ["key", "part"], ["size", "id"], _star, ("a", "b", "key")))
+    found = written_compactly(_of_runs(rows.join(sketches, "id").withColumn("part", deal(STAR_ROWS)), ["key", "part"], ["size", "id"], _star, ("a", "b", "key")))
     # A document may have met a leading document in each of its blocks; two are enough to merge a group.
     stars = found.where("b is not null").groupBy("b").agg(F.array_distinct(F.array(F.min("a"), F.max("a"))).alias("a")).select(F.explode("a").alias("a"), "b")
     groups = connected_components(_verified(stars, texts, width))
@@ -354,7 +354,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, id_col: str = "doc_id", tex
         rest = placed.withColumn("part", deal(CELL_ROWS)).withColumn("cell", cells).select(
             "key", F.col("cell.a").alias("cell_a"), F.col("cell.b").alias("cell_b"), "part", "id", "size", "group", "sketch", "lowest")
         bridges = _of_runs(rest, ["key", "cell_a", "cell_b"], ["id"], partial(_between_groups, closest=closest))
-        more = written(_verified(bridges, texts, width))
+        more = written_compactly(_verified(bridges, texts, width))
         if not more.isEmpty():
             groups = connected_components(more.unionByName(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))))
 

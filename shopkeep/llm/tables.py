@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopkeep.session import checkpoint_root
 
+# Rows of a few numbers each that one task reads with ease.
+ROWS_PER_TASK = 250_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of the folder ``data_dir``, on any store that Spark reads."""
@@ -24,6 +27,16 @@ def written(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written_compactly(df: DataFrame) -> DataFrame:
+    """:func:`written` for narrow rows, read again by no more tasks than their number calls for.
+
+    Results that turn out small, such as links between documents, would otherwise drag as many tasks and shuffle
+    files through all later steps as the large tables that they come from.
+    """
+    kept = written(df)
+    return kept.coalesce(max(1, -(-kept.count() // ROWS_PER_TASK)))
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}
