@@ -140,6 +140,12 @@ def gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.gross_margin(products, orders, lines)
 
 
+def stock_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold per product and month over the month's mean stock, to spot slow movers."""
+    tables = _t(spark, data_dir, "products", "shop_orders", "order_lines", "stock_movements")
+    return reports.stock_turnover(*tables)
+
+
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products ordered together, with how much more often than chance."""
     return reports.products_bought_together(*_t(spark, data_dir, "order_lines"))

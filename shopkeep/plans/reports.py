@@ -282,6 +282,39 @@ def gross_margin(products: DataFrame, orders: DataFrame, lines: DataFrame) -> Da
     return out.withColumn("margin_pct", F.when(F.col("revenue") > 0, money.hundredths_to_decimal(share)))
 
 
+def stock_turnover(products: DataFrame, orders: DataFrame, lines: DataFrame, movements: DataFrame) -> DataFrame:
+    """Units sold of each product and month, over the month's mean stock at the end of a day.
+
+    Covers every product and every month with or between orders.  A movement changes the stock of its
+    own and all later days of its month, so monthly sums give the mean without a row for
+    each day.  A product that never moved keeps its stored stock.  Where the mean is not
+    above 0 there is no turnover.
+    """
+    month = lambda moment: F.trunc(moment, "month").alias("month")
+    days = lambda day: F.dayofmonth(F.last_day(day))
+    period = orders.agg(F.trunc(F.min("ordered_at"), "month").alias("first"), F.trunc(F.max("ordered_at"), "month").alias("last"))
+    grid = products.select("product_id", F.col("stock").cast("bigint").alias("stored")).crossJoin(F.broadcast(period)).select(
+        "product_id", "stored", F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"), F.lit(True).alias("wanted"))
+    sold = lines.join(orders.where("status <> 'cancelled'").select("order_id", month("ordered_at")), "order_id").groupBy(
+        "product_id", "month").agg(F.sum("quantity").alias("units"))
+    left = days("moved_at") - F.dayofmonth("moved_at") + 1
+    moved = counted_movements(movements).where("moved_at is not null").groupBy("product_id", month("moved_at")).agg(
+        F.sum("delta").alias("net"), F.sum(F.col("delta") * left).alias("stock_days"))
+
+    monthly = (
+        grid.unionByName(sold, allowMissingColumns=True)
+        .unionByName(moved.withColumn("moves", F.lit(True)), allowMissingColumns=True)
+        .groupBy("product_id", "month")
+        .agg(F.max("wanted").alias("wanted"), F.max("stored").alias("stored"), F.max("moves").alias("moves"),
+             *(F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("units", "net", "stock_days"))))
+    product = Window.partitionBy("product_id")
+    opening = F.sum("net").over(product.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)) - F.col("net")
+    mean = (opening * days("month") + F.col("stock_days")) / days("month")
+    mean = F.when(F.max("moves").over(product), mean).otherwise(F.col("stored")).cast("double")
+    return monthly.withColumn("avg_stock", mean).where("wanted").select(
+        "product_id", "month", "units", "avg_stock", F.when(F.col("avg_stock") > 0, F.col("units") / F.col("avg_stock")).alias("turnover"))
+
+
 def products_bought_together(lines: DataFrame) -> DataFrame:
     """Pairs of products held by the same orders, and how much more often than chance.
 
