@@ -452,6 +452,15 @@ def soft_delete_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.soft_delete_products(products, lines)
 
 
+def merge_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges customers registered twice under one email; writes customers, orders and reviews."""
+    new, summary = maintenance.merge_duplicate_customers(*_t(spark, data_dir, "customers", "shop_orders", "reviews"))
+    work = new_work_dir(spark, "merge-customers")
+    for name, df in (new | {"summary": summary}).items():
+        df.write.mode("errorifexists").parquet(os.path.join(work, name))
+    return spark.read.parquet(os.path.join(work, "summary"))
+
+
 def first_review_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest review of each (product, customer) pair."""
     (reviews,) = _t(spark, data_dir, "reviews")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shopkeep.functions import money
 from shopkeep.operators.fold import guarded_fold
+from shopkeep.operators.joins import broadcast_if_small
 from shopkeep.operators.ordered import dense_ids, previous_value, running_total
 from shopkeep.plans.reports import counted_movements
 from shopkeep.schema import DEFAULTS, ORDER_STATUS, TABLES
@@ -343,3 +344,36 @@ def first_per_group(df: DataFrame, group: list[str], order: list[str]) -> DataFr
 def first_review_per_pair(reviews: DataFrame) -> DataFrame:
     """The earliest review of each (product, customer) pair, ties to the smaller id."""
     return first_per_group(reviews, ["product_id", "customer_id"], ["reviewed_at", "review_id"])
+
+
+def merge_duplicate_customers(customers: DataFrame, orders: DataFrame, reviews: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Merge customers who registered more than once under one email.
+
+    Emails are compared without case and outer spaces; a missing or blank one matches nobody.  The
+    earliest registration is kept, ties to the smaller id.  Orders and reviews move to
+    it, and each product and customer pair keeps its earliest review.  Returns (new tables, summary),
+    where the summary counts, for each customer as registered, the orders and the
+    reviews left.
+    """
+    email = F.lower(F.trim("email"))
+    first = customers.where(email != "").groupBy(email.alias("key")).agg(
+        F.min_by("customer_id", F.struct("registered_at", "customer_id")).alias("kept_id"), F.count(F.lit(1)).alias("accounts")
+    ).where("accounts > 1").drop("accounts")
+    merged = broadcast_if_small(
+        customers.join(first, email == F.col("key")).where("customer_id <> kept_id").select("customer_id", "kept_id"))
+
+    def moved(df: DataFrame) -> DataFrame:
+        return df.join(merged, "customer_id", "left").withColumn("stored_id", F.col("customer_id")).withColumn(
+            "customer_id", F.coalesce("kept_id", "customer_id")).select(*df.columns, "stored_id")
+
+    moved_orders, left = moved(orders), first_review_per_pair(moved(reviews))
+    new = {
+        "customers": customers.join(merged, "customer_id", "left_anti").select(*customers.columns),
+        "shop_orders": moved_orders.drop("stored_id"),
+        "reviews": left.drop("stored_id"),
+    }
+    summary = customers.select("customer_id").join(merged, "customer_id", "left").withColumn("kept_id", F.coalesce("kept_id", "customer_id"))
+    for name, df in (("orders", orders.select(F.col("customer_id").alias("stored_id"))), ("reviews", left)):
+        counts = df.groupBy(F.col("stored_id").alias("customer_id")).agg(F.count(F.lit(1)).alias(name))
+        summary = summary.join(counts, "customer_id", "left").withColumn(name, F.coalesce(name, F.lit(0)).cast("bigint"))
+    return new, summary

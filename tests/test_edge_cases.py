@@ -1,5 +1,6 @@
 """Hand-worked results on the tiny shop of tests.fixtures."""
 
+import os
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopkeep.plans import maintenance, quality, reports
 from shopkeep.schema import TABLES
+from shopkeep.sources import load_distinct
 from tests.fixtures import edge_tables
 
 
@@ -192,3 +194,14 @@ def test_deep_chain_is_walked_whole(spark):
     cats = spark.createDataFrame(rows, TABLES["categories"])
     levels = {r["category_id"]: r["level"] for r in reports.category_tree(cats).collect()}
     assert len(levels) == 150 and levels[150] == 150
+
+
+def test_merging_customers_again_changes_nothing(spark, data_root):
+    names = ["customers", "shop_orders", "reviews"]
+    tables = [load_distinct(spark, os.path.join(data_root, "sf0.001"), name) for name in names]
+    once, _ = maintenance.merge_duplicate_customers(*tables)
+    twice, summary = maintenance.merge_duplicate_customers(*(once[name] for name in names))
+    assert once["customers"].count() < tables[0].count()
+    assert summary.where("customer_id <> kept_id").isEmpty()
+    for name in names:
+        assert sorted(once[name].collect(), key=str) == sorted(twice[name].collect(), key=str)
