@@ -14,7 +14,7 @@ that matters for the groups, in these steps:
    other possible partners there stay in the block.  Links that are found merge
    documents into groups, which leaves pairs between different groups only.  Of these,
    each document is tried with the few whose sketches are closest to its own; after
-   merging again, all pairs that are left are tried.  So a group of n copies needs
+   merging again, all pairs that are left are tried, those with leading documents too.  So a group of n copies needs
    about n comparisons, not n * n.
 """
 
@@ -314,6 +314,14 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     return _of_runs(rows.mapInArrow(sets, "a long, part long, id long, set binary"), ["a", "part"], ["id"], search)
 
 
+def _still_apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose documents are in different groups."""
+    groups = broadcast_if_small(groups)
+    for end in ("a", "b"):
+        pairs = pairs.join(groups.select(F.col("id").alias(end), F.col("component").alias(f"group_{end}")), end, "left")
+    return pairs.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents linked by a Jaccard similarity of 0.75 or more of their word shingles.
 
@@ -338,8 +346,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, id_col: str = "doc_id", tex
 
     deal = lambda most: F.pmod(F.xxhash64("id", "key"), F.ceil(F.col("rows") / most))
     found = written_compactly(_of_runs(rows.join(sketches, "id").withColumn("part", deal(STAR_ROWS)), ["key", "part"], ["size", "id"], _star, ("a", "b", "key")))
-    # A document may have met a leading document in each of its blocks; two are enough to merge a group.
-    stars = found.where("b is not null").groupBy("b").agg(F.array_distinct(F.array(F.min("a"), F.max("a"))).alias("a")).select(F.explode("a").alias("a"), "b")
+    # A document may have met a leading document in each of its blocks.  Two mostly merge a group; the others wait
+    # until all else is merged, and are then tried if they are still in another group.
+    leaders = found.where("b is not null").groupBy("b").agg(F.sort_array(F.collect_set("a")).alias("a"))
+    stars = leaders.select(F.explode(F.array_distinct(F.array(F.element_at("a", 1), F.element_at("a", -1)))).alias("a"), "b")
+    waiting = leaders.where(F.size("a") > 2).select(F.explode(F.slice("a", F.lit(2), F.size("a") - 2)).alias("a"), "b")
     groups = connected_components(_verified(stars, texts, width))
 
     left = found.where("b is null").select(F.col("a").alias("id"), "key")
@@ -354,6 +365,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, id_col: str = "doc_id", tex
         rest = placed.withColumn("part", deal(CELL_ROWS)).withColumn("cell", cells).select(
             "key", F.col("cell.a").alias("cell_a"), F.col("cell.b").alias("cell_b"), "part", "id", "size", "group", "sketch", "lowest")
         bridges = _of_runs(rest, ["key", "cell_a", "cell_b"], ["id"], partial(_between_groups, closest=closest))
+        if closest is None:
+            bridges = bridges.unionByName(_still_apart(waiting, groups)).distinct()
         more = written_compactly(_verified(bridges, texts, width))
         if not more.isEmpty():
             groups = connected_components(more.unionByName(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))))

@@ -4,11 +4,13 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shopkeep.llm.exact_dedup import exact_duplicates
 from shopkeep.llm.jaccard_join import InvertedLists, distance, least_overlap, near_duplicates, parity_sketch
 from shopkeep.llm.line_dedup import remove_repeated_lines
+from shopkeep.llm.shingles import shingle_sets
 from tests.llm.rows import ODD, documents, words
 
 
@@ -56,6 +58,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == _components(texts)
 
 
+def test_the_only_link_is_neither_to_the_first_nor_to_the_last_leading_document(spark):
+    # Each of three shorter texts shares other first shingles with the longest text, and only the middle one is similar.
+    order = sorted((f"w{i}" for i in range(256)), key=lambda w: int(shingle_sets(pa.array([w]), 1)[0][0]))
+    first, rest = order[:65], order[65:]
+    texts = [[*first[:22], *rest[22:], *"abcdef"], first[22:44] + rest, [*first[44:], *rest[:-22], *"ghijkl"], order]
+    got = near_duplicates(documents(spark, [" ".join(t) for t in texts]), width=1).collect()
+    assert {r.doc_id: r.component_id for r in got} == {0: 0, 1: 1, 2: 2, 3: 1}
+
+
 def test_near_duplicates_of_an_empty_table_and_of_texts_without_words(spark):
     assert near_duplicates(documents(spark, ["x"]).limit(0)).count() == 0
     assert sorted(map(tuple, near_duplicates(documents(spark, [None, "", " "])).collect())) == [(0, 0, 0), (1, 0, 1), (2, 0, 2)]
