@@ -3,8 +3,8 @@
 Each source gets a target number of words.  A document's expected copies are its source's
 target over its source's size.  The whole part of that is certain; the rest is the chance of
 one more copy.  To spend exactly what remains of the target, documents are ranked by their
-random odds divided by their inclusion odds, and taken in that order until the words are
-used up.  Ranks come from a hash of the id, so reruns agree however the data are
+random odds divided by their inclusion odds, and taken in that order, without those that are
+longer than what is left, until no document fits any more.  Ranks come from a hash of the id, so reruns agree however the data are
 partitioned.
 """
 
@@ -71,9 +71,8 @@ def mix(
 
     Returns ``docs`` with struct column ``out_col``, which replaces one of that name: ``size`` (words), ``source_size``, ``target``
     (both of its source), ``copies`` (0 to ``most_copies``) and ``taken`` (``copies * size``).
-    A source's taken words differ from its target by less than the size of one document,
-    usually by a few words.  Documents without words are never taken.  A null source is a source.
-    Rows with the same id and source share their fate.
+    What a source's taken words lack of its target is less than any document that could still be added.  Documents without words are never taken.  A null source is a source.
+    Rows with the same id, source and size share their fate.
     """
     size = word_count(F.col(text_col))
     sizes = written(docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), size.alias("size")))
@@ -87,57 +86,61 @@ def mix(
         joined = rows.join(broadcast_if_small(plan), rows["source"].eqNullSafe(plan["source"]), "left").drop(plan["source"])
         return joined.withColumn("certain", F.floor(expected)).withColumn("rank", rank)
 
-    ranked = with_rank(sizes, targets, "id").where("rank is not null").withColumn("slice", F.floor(F.col("rank") * SLICES))
-    # Find the slice in which each source's remaining words run out, then the place inside it.
-    left = F.col("target") - F.col("certain") * F.col("source_size")
-    slices = ranked.groupBy("source", "slice").agg(F.sum("size").alias("words"), F.first(left).alias("left"))
-    upto = F.sum("words").over(Window.partitionBy("source").orderBy("slice"))
-    last = (
-        slices.withColumn("before", upto - F.col("words"))
-        .where((F.col("before") <= F.col("left")) & (F.col("before") + F.col("words") > F.col("left")))
-        .select("source", "slice", "before", "left")
-    )
-    last = written(last)
-    inside = ranked.join(broadcast_if_small(last.select(F.col("source").alias("s"), F.col("slice").alias("in_slice"), "before", "left")),
-                         F.col("source").eqNullSafe(F.col("s")) & (F.col("slice") == F.col("in_slice")))
-    in_order = Window.partitionBy("source").orderBy("rank", "id")
-    cut = (
-        inside.withColumn("used", F.col("before") + F.sum("size").over(in_order))
-        .groupBy("source")
-        .agg(F.min(F.when(F.col("used") > F.col("left"), F.struct("rank", "id"))).alias("stop"),
-             F.max(F.when(F.col("used") <= F.col("left"), F.col("used"))).alias("used"),
-             F.first("before").alias("before"), F.first("left").alias("left"))
-        .select("source", "stop", (F.col("left") - F.coalesce("used", "before")).alias("gap"))
-    )
-    plan = written(_joined(targets, cut))
-    # A few more documents, 64 of each size class at most, bring the sum close to the target.
-    beyond = with_rank(sizes, plan, "id").where((F.struct("rank", "id") >= F.col("stop")) & F.col("rank").isNotNull())
-    offered = beyond.groupBy("source", F.floor(F.log2("size")).alias("class"), F.pmod(F.hash("id"), F.lit(64)).alias("member")).agg(
-        F.min(F.struct("rank", "id", "size")).alias("best"), F.first("gap").alias("gap"))
-    state = F.struct(F.first("gap").alias("gap"), F.expr("cast(array() as array<bigint>)").alias("ids"))
-    fillers = offered.groupBy("source").agg(
-        F.reduce(
-            F.sort_array(F.collect_list(F.struct("best.size", F.col("best.id").cast("long").alias("id"))), asc=False),
-            state,
-            lambda s, doc: F.when(
-                doc["size"] <= s["gap"],
-                F.struct((s["gap"] - doc["size"]).alias("gap"), F.array_append(s["ids"], doc["id"]).alias("ids")),
-            ).otherwise(s),
-            lambda s: s["ids"],
-        ).alias("fillers"))
-    plan = written(_joined(plan, fillers))
+    # Each step takes documents by rank until one does not fit what is left of the source's target.  The next
+    # step goes on behind it, with the documents that fit.
+    mark = f"struct<rank:double,id:{sizes.schema['id'].dataType.simpleString()}>"
+    place = F.struct("rank", "id")
+    left = F.when(F.col("source_size") > 0, F.col("target") - F.floor(F.col("target") / F.col("source_size")) * F.col("source_size"))
+    plan = targets.select(
+        "*", F.coalesce(left, F.lit(0.0)).alias("gap"), F.lit(None).cast(mark).alias("after"), F.lit(True).alias("open"),
+        F.array().cast(f"array<struct<after:{mark},stop:{mark},most:double>>").alias("steps"))
+    plan = written(plan)
+    while not (going := plan.where("open").drop("open", "steps")).isEmpty():
+        offered = with_rank(sizes, going, "id").where(
+            F.col("rank").isNotNull() & (F.col("size") <= F.col("gap")) & (F.col("after").isNull() | (place > F.col("after"))))
+        stops = _first_beyond(offered.select("source", "rank", "id", "size", "gap"))
+        # A source without a stop has no more documents that fit.
+        this = F.struct("after", "stop", F.col("gap").alias("most"))
+        plan = written(_joined(plan, stops).select(
+            "source", "source_size", "target", F.coalesce("gap_left", "gap").alias("gap"), F.col("stop").alias("after"),
+            (F.col("open") & F.col("stop").isNotNull()).alias("open"),
+            F.when(F.col("open"), F.array_append("steps", this)).otherwise(F.col("steps")).alias("steps")))
+    plan = plan.select("source", "source_size", "target", "steps")
 
     fate = with_rank(
         docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
                     size.alias("size")), plan, "id")
-    once_more = F.col("rank").isNotNull() & (
-        F.col("stop").isNull() | (F.struct("rank", "id") < F.col("stop")) | F.coalesce(F.array_contains("fillers", F.col("id").cast("long")), F.lit(False)))
+    taken = F.exists("steps", lambda step: (
+        (F.col("size") <= step["most"]) & (step["after"].isNull() | (place > step["after"])) & (step["stop"].isNull() | (place < step["stop"]))))
+    once_more = F.col("rank").isNotNull() & F.coalesce(taken, F.lit(False))
     copies = F.when(F.col("size") > 0, F.col("certain") + once_more.cast("long")).otherwise(0)
     mixed = fate.withColumn("copies", copies).select(
         "doc", F.struct("size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")).alias("fate"))
     return mixed.select(*[F.col(f"doc.`{c}`").alias(c) for c in docs.columns if c != out_col], F.col("fate").alias(out_col))
 
 
+def _first_beyond(offered: DataFrame) -> DataFrame:
+    """Where each source's documents, taken by rank, first exceed its ``gap``, and what is left of that before.
+
+    Returns source, stop (rank and id) and gap_left; sources whose documents all fit are left out.
+    """
+    # Find the slice of the rank scale in which the words run out, then the place inside it.
+    ranked = offered.withColumn("slice", F.floor(F.col("rank") * SLICES))
+    slices = ranked.groupBy("source", "slice").agg(F.sum("size").alias("words"), F.first("gap").alias("gap"))
+    upto = F.sum("words").over(Window.partitionBy("source").orderBy("slice"))
+    last = written(
+        slices.withColumn("before", upto - F.col("words"))
+        .where((F.col("before") <= F.col("gap")) & (F.col("before") + F.col("words") > F.col("gap")))
+        .select(F.col("source").alias("s"), F.col("slice").alias("in_slice"), "before"))
+    inside = ranked.join(broadcast_if_small(last), F.col("source").eqNullSafe(F.col("s")) & (F.col("slice") == F.col("in_slice")))
+    used = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("rank", "id"))
+    return (
+        inside.withColumn("used", used).groupBy("source")
+        .agg(F.min(F.when(F.col("used") > F.col("gap"), F.struct("rank", "id"))).alias("stop"),
+             (F.first("gap") - F.coalesce(F.max(F.when(F.col("used") <= F.col("gap"), F.col("used"))), F.first("before"))).alias("gap_left"))
+    )
+
+
 def _joined(sources: DataFrame, more: DataFrame) -> DataFrame:
     """Add columns to a table of sources; a null source matches itself."""
     more = more.withColumnRenamed("source", "same_source")

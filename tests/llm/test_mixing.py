@@ -37,6 +37,15 @@ def test_sources_reach_their_targets(spark):
         assert all(m["taken"] == m["copies"] * m["size"] <= 3 * m["size"] for m in mine)
 
 
+def test_long_documents_leave_no_gap_that_others_fit(spark):
+    docs = documents(spark, [words(i, 4000 if i % 500 == 0 else 8) for i in range(3000)], source="a").unionByName(
+        documents(spark, [words(i, 8) for i in range(2000)], source="b"))
+    for seed in (1, 2):
+        mine = [r.mix for r in mix(docs, weights=(1.0, 1.0), seed=seed).where("source = 'a'").select("mix").collect()]
+        assert any(m.copies == 0 and m.size == 8 for m in mine)
+        assert 0 <= mine[0].target - sum(m.taken for m in mine) < 8
+
+
 def test_no_words_and_no_rows(spark):
     docs = documents(spark, [None, "", " "])
     assert {tuple(r.mix) for r in mix(docs).collect()} == {(0, 0, 0.0, 0, 0)}
