@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopkeep.llm.pieces import byte_batches
@@ -24,7 +24,7 @@ from shopkeep.llm.shingles import span_hashes, text_bytes, word_spans
 
 UNKNOWN = "und"
 WEIGHTS = 1 << 16
-# Training uses at most so many documents, and of these so many segments of SEGMENT words.
+# Training uses at most so many documents, and of these so many segments of up to SEGMENT words.
 TRAINING_DOCS, TRAINING_SEGMENTS, SEGMENT = 1500, 16_000, 16
 BLOCK_BYTES = 2 << 20
 
@@ -140,37 +140,39 @@ def fit(texts: list[str], languages: list[str], rounds: int = 4, seed: int = 5)
     words = find_words(pa.array(texts, pa.large_string()))
     label_of_text = np.searchsorted(names, languages)
     labels = np.repeat(label_of_text, np.diff(words.first))
-    starts = np.concatenate([np.arange(a, b - SEGMENT + 1, SEGMENT) if b - a >= SEGMENT else np.arange(a, a)
-                             for a, b in zip(words.first[:-1], words.first[1:], strict=True)])
+    # Segments are shorter at the end of a text.
+    starts = np.concatenate([np.arange(a, b, SEGMENT) for a, b in zip(words.first[:-1], words.first[1:], strict=True)])
+    ends = np.minimum(starts + SEGMENT, words.first[np.searchsorted(words.first, starts, side="right")])
     random = np.random.RandomState(seed)
     seen_weights, seen_steps = np.full_like(model.weights, 1e-3), np.full_like(model.transitions, 1e-3)
     for _ in range(rounds):
-        chosen = random.permutation(starts)[:TRAINING_SEGMENTS]
-        chosen = chosen[: len(chosen) // 3 * 3].reshape(-1, 3)
-        for part in np.array_split(chosen, max(1, len(chosen) // 256)):
-            if not len(part):
-                continue
-            places = (part[:, :, None] + np.arange(SEGMENT)).reshape(len(part), -1)
+        chosen = random.permutation(_shared_out(random.permutation(len(starts)), labels[starts])[:TRAINING_SEGMENTS])
+        for at in range(0, len(chosen), 3 * 256):
+            part = chosen[at : at + 3 * 256]
+            length = ends[part] - starts[part]
+            upto = np.concatenate([[0], np.cumsum(length)])
+            first = np.unique(np.append(upto[::3], upto[-1]))  # three segments make a chain
+            places = np.repeat(starts[part] - upto[:-1], length) + np.arange(upto[-1])
             forms, local_form = np.unique(words.form[places], return_inverse=True)
             count = words.feature_count[forms]
             at = np.repeat(words.feature_start[forms] - (np.cumsum(count) - count), count) + np.arange(int(count.sum()))
             features = words.features[at]
-            batch = Words(local_form.ravel(), np.arange(len(part) + 1) * places.shape[1], features, np.cumsum(count) - count, count)
+            batch = Words(local_form, first, features, np.cumsum(count) - count, count)
             scores = model.scores(batch)
             local = np.exp(scores - scores.max(axis=1, keepdims=True))[batch.form]
             step = np.exp(model.transitions - model.transitions.max())
             forward, behind = forward_backward(local, batch.first, step)
             odds = posterior(forward, behind)
-            truth = np.eye(k, dtype=np.float32)[labels[places].ravel()]
+            truth = np.eye(k, dtype=np.float32)[labels[places]]
             by_form = np.zeros((len(forms), k), dtype=np.float32)
             np.add.at(by_form, batch.form, truth - odds)
             slope = np.zeros_like(model.weights)
             np.add.at(slope, features, np.repeat(by_form / np.sqrt(count)[:, None], count, axis=0))
             # The probability of each pair of languages at neighbouring words.
-            true, chains = truth.reshape(len(part), -1, k), lambda x: x.reshape(len(part), -1, k)
-            joint = chains(forward)[:, :-1, :, None] * step * chains(local * behind)[:, 1:, None, :]
-            joint /= joint.sum(axis=(2, 3), keepdims=True)
-            step_slope = np.einsum("nti,ntj->ij", true[:, :-1], true[:, 1:]) - joint.sum(axis=(0, 1))
+            here = np.delete(np.arange(len(places)), first[1:] - 1)
+            joint = forward[here][:, :, None] * step * (local * behind)[here + 1][:, None, :]
+            joint /= joint.sum(axis=(1, 2), keepdims=True)
+            step_slope = truth[here].T @ truth[here + 1] - joint.sum(axis=0)
             seen_weights += slope**2
             seen_steps += step_slope**2
             model.weights += 0.5 * slope / np.sqrt(seen_weights)
@@ -178,14 +180,28 @@ def fit(texts: list[str], languages: list[str], rounds: int = 4, seed: int = 5)
     return model
 
 
+def _shared_out(items: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """``items`` reordered so that all labels take turns; ``labels`` has the label of each item."""
+    own = labels[items]
+    by_label = np.argsort(own, kind="stable")
+    turn = np.empty(len(items), dtype=np.int64)
+    turn[by_label] = np.arange(len(items)) - np.searchsorted(own[by_label], own[by_label])
+    return items[np.argsort(turn, kind="stable")]
+
+
 def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Fit a model to a bounded sample of labelled documents (``TRAINING_DOCS``), chosen by a hash of their text.
 
-    Rows without a language or text are ignored.
+    Copies of a text count once, and languages take turns, so each has its share.  Rows without a
+    language or text are ignored.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
-    sample = rows.orderBy(F.xxhash64("text"), "text", "lang").limit(TRAINING_DOCS).toPandas()
+        F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang")).withColumn("hash", F.xxhash64("text"))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    keys = rows.select("lang", "hash").distinct().withColumn("turn", turn).where(F.col("turn") <= TRAINING_DOCS)
+    chosen = keys.orderBy("turn", "hash", "lang").limit(TRAINING_DOCS).select("lang", "hash")
+    sample = rows.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("hash", "lang").agg(F.min("text").alias("text")).toPandas()
+    sample = sample.sort_values(["hash", "lang"])
     return fit(sample["text"].tolist(), sample["lang"].tolist())
 
 

@@ -48,6 +48,19 @@ def test_training_without_labels(spark):
     assert {r.language.name for r in identify_languages(docs, model).collect()} == {"und"}
 
 
+def test_short_texts_and_rare_languages_are_learned(spark):
+    # Made-up texts of six words; most rows are copies of one text, and one language is rare.
+    short = {lang: [" ".join(t.split()[:6]) for t in _texts(lang, 90, 7)] for lang in SYLLABLES}
+    rare = [f"жук{'аои'[i % 3]} дом{'аои'[i // 3 % 3]} лес мир" for i in range(9)]
+    docs = documents(spark, short["aa"][:60] + short["aa"][:1] * 3000, lang="aa").unionByName(
+        documents(spark, short["bb"][:60], lang="bb")).unionByName(documents(spark, rare, lang="cc"))
+    model = train_language_model(docs)
+    texts = short["aa"][60:] + short["bb"][60:] + rare
+    got = {r.doc_id: r.language for r in identify_languages(documents(spark, texts), model).collect()}
+    truth = ["aa"] * 30 + ["bb"] * 30 + ["cc"] * 9
+    assert np.mean([got[i].name == lang for i, lang in enumerate(truth)]) > 0.9
+
+
 def test_forward_backward_equals_enumeration():
     random_numbers = np.random.RandomState(0)
     lengths = [4, 0, 2, 5]
