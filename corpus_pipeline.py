@@ -14,15 +14,15 @@ from shopkeep.llm.jobs import language_model, tokenizer_file
 from shopkeep.llm.tables import free_name, read_table
 from shopkeep.session import new_work_dir
 
-# A document is rejected if no language has at least this mean probability over its words.
-LEAST_LANGUAGE_SCORE = 0.4
+# A document is rejected if its words' most likely languages have less than this mean probability.
+LEAST_LANGUAGE_CERTAINTY = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters, or in no language that the labelled ones are in."""
+    """Drop documents without letters, or whose words are in no language that the labelled ones are in."""
     name = free_name(docs, "language")
     found = language_id.identify_languages(docs, language_model(docs), out_col=name)
-    known = (F.col(name)["name"] != language_id.UNKNOWN) & (F.col(name)["score"] >= LEAST_LANGUAGE_SCORE)
+    known = (F.col(name)["name"] != language_id.UNKNOWN) & (F.col(name)["certainty"] >= LEAST_LANGUAGE_CERTAINTY)
     return found.where(known).select(*docs.columns)
 
 

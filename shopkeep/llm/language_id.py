@@ -205,14 +205,16 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     return fit(sample["text"].tolist(), sample["lang"].tolist())
 
 
-def identify_batch(texts: pa.Array, model: LanguageModel) -> tuple[list[str], list[float]]:
-    """The language of each text and the mean probability of it over the text's words."""
-    names, scores = [], []
+def identify_batch(texts: pa.Array, model: LanguageModel) -> tuple[list[str], list[float], list[float]]:
+    """The language of each text, and the mean over its words of the probability of it, and of each word's own best language."""
+    names, scores, certainties = [], [], []
     for part in byte_batches(texts, BLOCK_BYTES):
         words = find_words(part)
-        total = np.zeros((len(words.form) + 1, len(model.languages)))
+        total, best_total = np.zeros((len(words.form) + 1, len(model.languages))), np.zeros(len(words.form) + 1)
         if len(words.form) and model.languages:
-            np.cumsum(model.word_odds(words), axis=0, out=total[1:])
+            odds = model.word_odds(words)
+            np.cumsum(odds, axis=0, out=total[1:])
+            np.cumsum(odds.max(axis=1), out=best_total[1:])
         length = np.diff(words.first)
         mean = (total[words.first[1:]] - total[words.first[:-1]]) / np.maximum(length, 1)[:, None]
         known = pc.match_substring_regex(part, r"\pL").fill_null(False).to_numpy(zero_copy_only=False) & (length > 0)
@@ -220,7 +222,9 @@ def identify_batch(texts: pa.Array, model: LanguageModel) -> tuple[list[str], li
         best = mean.argmax(axis=1) if model.languages else np.zeros(len(part), dtype=int)
         names += [model.languages[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)]
         scores += [min(float(mean[i, best[i]]), 1.0) if known[i] else 0.0 for i in range(len(part))]
-    return names, scores
+        certain = (best_total[words.first[1:]] - best_total[words.first[:-1]]) / np.maximum(length, 1)
+        certainties += np.where(known, np.minimum(certain, 1.0), 0.0).tolist()
+    return names, scores, certainties
 
 
 def label_words(text: str, model: LanguageModel) -> list[str]:
@@ -229,14 +233,15 @@ def label_words(text: str, model: LanguageModel) -> list[str]:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", out_col: str = "language") -> DataFrame:
-    """Add struct column ``out_col`` (replacing one of that name) with ``name`` and ``score`` (0 to 1) to all rows and columns of ``docs``.
+    """Add struct column ``out_col`` (replacing one of that name) with ``name``, ``score`` and ``certainty`` (0 to 1) to all rows and columns of ``docs``.
 
-    The whole text is read, and nothing else of a row.  The name is ``und``, with score 0, if the text is null or has no letter,
+    The whole text is read, and nothing else of a row.  A text in several
+    languages has a low score, but a high certainty if each word's language is clear.  The name is ``und``, with both 0, if the text is null or has no letter,
     or if the model knows no language.
     """
-    @F.pandas_udf("name string, score double")
+    @F.pandas_udf("name string, score double, certainty double")
     def identify(texts: pd.Series) -> pd.DataFrame:
-        names, scores = identify_batch(pa.array(texts, pa.string(), from_pandas=True), model)
-        return pd.DataFrame({"name": names, "score": scores})
+        names, scores, certainties = identify_batch(pa.array(texts, pa.string(), from_pandas=True), model)
+        return pd.DataFrame({"name": names, "score": scores, "certainty": certainties})
 
     return docs.withColumn(out_col, identify(F.col(text_col).cast("string")))

@@ -1,6 +1,9 @@
 import os
+import random
 
-from corpus_pipeline import STAGES, run
+from pyspark.sql import functions as F
+
+from corpus_pipeline import STAGES, keep_known_languages, run
 from tests.llm.rows import documents, words
 
 
@@ -20,3 +23,14 @@ def test_stages_accept_clashing_columns_and_empty_tables(spark):
     for name, stage in STAGES:
         assert stage(spark, docs.limit(0), "").count() == 0, name
         assert stage(spark, docs, "").count() > 0, name
+
+
+def test_texts_in_three_languages_stay(spark):
+    # Made-up languages, each of its own syllables.
+    pick = random.Random(3)
+    text = lambda syllables: " ".join("".join(pick.choices(syllables, k=3)) for _ in range(40))
+    languages = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ein", "zer"], "cc": ["жу", "до", "ре"]}
+    docs = documents(spark, [" ".join(text(s) for s in languages.values())]).withColumn("source", F.lit("notice"))
+    for lang, syllables in languages.items():
+        docs = docs.unionByName(documents(spark, [text(syllables) for _ in range(60)], lang=lang))
+    assert keep_known_languages(spark, docs, "").where("source = 'notice'").count() == 1
