@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopkeep.llm import bpe, jaccard_join, language_id, line_dedup, mixing
 from shopkeep.llm.jobs import language_model, tokenizer_file
-from shopkeep.llm.tables import free_name, read_table
+from shopkeep.llm.tables import free_name, read_table, written
 from shopkeep.session import new_work_dir
 
 # A document is rejected if its words' most likely languages have less than this mean probability.
@@ -19,9 +19,15 @@ LEAST_LANGUAGE_CERTAINTY = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters, or whose words are in no language that the labelled ones are in."""
+    """Drop documents without letters, or whose words are in no language that the labelled ones are in.
+
+    If no document is labelled, no language is known to be wrong, and all documents with letters stay.
+    """
     name = free_name(docs, "language")
-    found = language_id.identify_languages(docs, language_model(docs), out_col=name)
+    model = language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\pL"))
+    found = language_id.identify_languages(docs, model, out_col=name)
     known = (F.col(name)["name"] != language_id.UNKNOWN) & (F.col(name)["certainty"] >= LEAST_LANGUAGE_CERTAINTY)
     return found.where(known).select(*docs.columns)
 
@@ -35,10 +41,18 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of rows that agree in id and text, one stays.
+    """
     groups = jaccard_join.near_duplicates(docs.select("doc_id", "text"))
     others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    repeated = written(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
