@@ -14,7 +14,6 @@ import hashlib
 import json
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopkeep.llm.pieces import PieceCache, byte_batches, split_pieces
+from shopkeep.llm.pieces import PieceCache, byte_batches, kept_in_worker, split_pieces
 from shopkeep.llm.tables import ship_file
 
 # The pattern that byte-level tokenizers split texts with.
@@ -157,7 +156,7 @@ def gather(values: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndar
     return values[np.repeat(start - offset, length) + np.arange(int(length.sum()))]
 
 
-@lru_cache(maxsize=2)
+@kept_in_worker
 def _loaded(file_name: str) -> tuple[Bpe, PieceCache]:
     """The vocabulary and its cache; made once in each Python worker."""
     with open(SparkFiles.get(file_name), encoding="utf-8") as file:

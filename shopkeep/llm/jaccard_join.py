@@ -289,7 +289,7 @@ def _between_groups(run: pa.Table, closest: int | None) -> list[tuple[int, int]]
 
 def _verified(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """The pairs (a, b) whose documents are similar, by exact search for each ``a`` among its ``b``."""
-    pairs = written_compactly(pairs)
+    pairs = written_compactly(pairs.where("a <> b"))  # repeated rows share an id
     parts = F.ceil(F.count("*") / SEARCH_ROWS).alias("parts")
     searches = pairs.join(pairs.groupBy("a").agg(parts), "a").select(
         "a", "b", F.pmod(F.xxhash64("b"), F.col("parts")).alias("part"))

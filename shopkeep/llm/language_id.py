@@ -13,20 +13,21 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopkeep.llm.pieces import byte_batches
+from shopkeep.llm.pieces import byte_batches, release_kept
 from shopkeep.llm.shingles import span_hashes, text_bytes, word_spans
 
 UNKNOWN = "und"
 WEIGHTS = 1 << 16
 # Training uses at most so many documents, and of these so many segments of up to SEGMENT words.
 TRAINING_DOCS, TRAINING_SEGMENTS, SEGMENT = 1500, 16_000, 16
-BLOCK_BYTES = 2 << 20
+# Of one language, training uses at most so many documents, and of one document so many characters.
+TRAINING_DOCS_OF_LANGUAGE, TRAINING_CHARS = 999, 50_000
+BLOCK_BYTES = 512 << 10
 
 # Letters: a-z and A-Z, and all bytes of characters beyond ASCII.
 _letters = np.zeros(256, dtype=bool)
@@ -190,17 +191,20 @@ def _shared_out(items: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Fit a model to a bounded sample of labelled documents (``TRAINING_DOCS``), chosen by a hash of their text.
+    """Fit a model to a bounded sample of labelled documents, chosen by a hash of their text.
 
-    Copies of a text count once, and languages take turns, so each has its share.  Rows without a
-    language or text are ignored.
+    The bounds are ``TRAINING_DOCS``, ``TRAINING_DOCS_OF_LANGUAGE`` and ``TRAINING_CHARS``.  Copies of a
+    text count once, and languages take turns, so each has its share.  Rows without a language or text are
+    ignored.  Under 1,000 documents of a language, Spark ranks them within each task before it moves them,
+    so a language with most of the documents doesn't end up in one task.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang")).withColumn("hash", F.xxhash64("text"))
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    keys = rows.select("lang", "hash").distinct().withColumn("turn", turn).where(F.col("turn") <= TRAINING_DOCS)
+    keys = rows.select("lang", "hash").distinct().withColumn("turn", turn).where(F.col("turn") <= TRAINING_DOCS_OF_LANGUAGE)
     chosen = keys.orderBy("turn", "hash", "lang").limit(TRAINING_DOCS).select("lang", "hash")
-    sample = rows.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("hash", "lang").agg(F.min("text").alias("text")).toPandas()
+    sample = rows.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("hash", "lang").agg(
+        F.min(F.substring("text", 1, TRAINING_CHARS)).alias("text")).toPandas()
     sample = sample.sort_values(["hash", "lang"])
     return fit(sample["text"].tolist(), sample["lang"].tolist())
 
@@ -239,9 +243,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     languages has a low score, but a high certainty if each word's language is clear.  The name is ``und``, with both 0, if the text is null or has no letter,
     or if the model knows no language.
     """
-    @F.pandas_udf("name string, score double, certainty double")
-    def identify(texts: pd.Series) -> pd.DataFrame:
-        names, scores, certainties = identify_batch(pa.array(texts, pa.string(), from_pandas=True), model)
-        return pd.DataFrame({"name": names, "score": scores, "certainty": certainties})
+    @F.arrow_udf("name string, score double, certainty double")
+    def identify(texts: pa.Array) -> pa.Array:
+        release_kept()
+        names, scores, certainties = identify_batch(texts, model)
+        return pa.StructArray.from_arrays(
+            [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(certainties, pa.float64())],
+            ["name", "score", "certainty"])
 
     return docs.withColumn(out_col, identify(F.col(text_col).cast("string")))

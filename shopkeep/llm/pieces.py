@@ -8,7 +8,9 @@ tokens of the whole text.  Pieces repeat a lot, so each distinct one is encoded
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +54,25 @@ def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return texts, np.arange(len(texts) + 1)
 
 
+_kept: list = []
+
+
+def kept_in_worker(load: Callable) -> Callable:
+    """Decorate ``load`` so that each Python worker calls it once for each argument, until :func:`release_kept`."""
+    cached = lru_cache(maxsize=2)(load)
+    _kept.append(cached)
+    return cached
+
+
+def release_kept() -> None:
+    """Free the vocabularies and caches that earlier jobs left in this Python worker, which Spark uses again."""
+    if any(cached.cache_info().currsize for cached in _kept):
+        for cached in _kept:
+            cached.cache_clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+
+
 class PieceCache:
     """What an encoder made of the pieces seen lately, by piece.
 

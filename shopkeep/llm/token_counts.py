@@ -8,7 +8,6 @@ crosses, so that one very long text costs no more memory than many short ones.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +16,14 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopkeep.llm.pieces import PieceCache, byte_batches, split_pieces
+from shopkeep.llm.pieces import PieceCache, byte_batches, kept_in_worker, split_pieces
 from shopkeep.llm.tables import ship_file
 
 BATCH_BYTES = 2 << 20
 ENCODE_BYTES = 256 << 10
 
 
-@lru_cache(maxsize=2)
+@kept_in_worker
 def _counter(file_name: str) -> PieceCache:
     """Counts the tokens of pieces; made once in each Python worker."""
     from tokenizers import Tokenizer
