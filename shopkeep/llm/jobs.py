@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopkeep.llm import (
-    bpe, exact_dedup, jaccard_join, language_id, line_dedup, mixing, token_counts, url_filter, vector_search,
+    bpe, decontamination, exact_dedup, jaccard_join, language_id, line_dedup, mixing, repetition, spelling, token_counts,
+    url_filter, vector_search,
 )
-from shopkeep.llm.tables import read_table
+from shopkeep.llm.tables import read_table, written
 
 TOKENIZER = "byte_bpe_50k.json"
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -81,3 +82,33 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict on the URL of every page."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return url_filter.filter_urls(pages, URL_RULES, url_filter.starter_labels(spark)).select("page_id", "judged.*")
+
+
+def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many words it shares with benchmark items in passages of ten, and with which items."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    found = decontamination.find_contamination(docs.select("doc_id", "text"), items)
+    hits, item_ids = F.size("contamination.hits").cast("long"), F.col("contamination.items")
+    return found.select(
+        "doc_id", F.col("contamination.n_words").cast("long").alias("n_words"), hits.alias("n_hit"), F.size(item_ids).cast("long").alias("n_items"),
+        F.sha2(F.array_join(item_ids, ","), 256).alias("items_sha256"), (hits > 0).alias("contaminated"))
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """For every document: its number of repetitive stretches, the longest one, and digests of all and of the text without repeats."""
+    found = repetition.collapse_repetition(docs.select("doc_id", "text"))
+    runs = F.col("repetition.runs")
+    # The first of the longest stretches.
+    longest = F.array_min(F.transform(runs, lambda r: F.struct((-r.length).alias("order"), r.start.alias("start"), r.period.alias("period"), r.length.alias("length"))))
+    lines = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size(runs).cast("long").alias("n_runs"), longest.alias("longest"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2(F.col("repetition.collapsed"), 256).alias("collapsed_sha256"),
+    ).select(
+        "doc_id", "n_runs", "longest.start", "longest.length", "longest.period",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def spelling_forms(docs: DataFrame) -> DataFrame:
+    """The usual form of every word of five letters or more that occurs three times or more in all texts."""
+    return spelling.spelling_variants(written(spelling.count_words(docs)))
