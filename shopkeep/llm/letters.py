@@ -11,5 +11,6 @@ _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z lower-cased and all other characters as they are."""
     # Lower-casing all letters is faster, and the same if no other letter of the text has a small form.
-    others = text.rlike(r"[\p{IsUppercase}\p{Lt}&&[^A-Z]]")
+    # Characters unknown to the pattern library may have one.
+    others = text.rlike(r"[\p{IsUppercase}\p{Lt}\p{Cn}&&[^A-Z]]")
     return F.when(others, F.translate(text, _CAPITALS, _SMALL)).otherwise(F.lower(text))
