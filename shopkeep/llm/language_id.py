@@ -27,7 +27,7 @@ WEIGHTS = 1 << 16
 TRAINING_DOCS, TRAINING_SEGMENTS, SEGMENT = 1500, 16_000, 16
 # Of one language, training uses at most so many documents, and of one document so many characters.
 TRAINING_DOCS_OF_LANGUAGE, TRAINING_CHARS = 999, 50_000
-BLOCK_BYTES = 512 << 10
+BLOCK_BYTES = 1 << 20
 
 # Letters: a-z and A-Z, and all bytes of characters beyond ASCII.
 _letters = np.zeros(256, dtype=bool)
