@@ -14,11 +14,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopkeep.plans import generate, ingest, layout, maintenance, quality, reports
+from shopkeep.plans import generate, ingest, layout, maintenance, quality, refresh, reports
 from shopkeep.operators.sizing import share_if_large
 from shopkeep.schema import LOAD_ORDER, TABLES
 from shopkeep.session import apply_job_conf, new_work_dir
 from shopkeep.sources import load_distinct, load_table
+from shopkeep.sources.published import new_load, publish, published_root
 from shopkeep.streaming import jobs as streams
 
 LOOKUP_CUSTOMER_ID = 5
@@ -528,14 +529,16 @@ def gen_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seed_shop_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Generate a shop as large as the landed one and replace all its tables."""
+    """Generate a shop as large as the landed one and publish all its tables in place of the last ones."""
     apply_job_conf(spark)
     counts = {n: load_distinct(spark, data_dir, n).count()
               for n in ["customers", "products", "shop_orders"]}
-    root = new_work_dir(spark, "seed-shop")
+    root = published_root(spark, "generated", data_dir)
+    load = new_load(root)
     build_shop(spark, counts["customers"], counts["products"], counts["shop_orders"],
-               SEED, AS_OF, out_root=root)
-    parts = [spark.read.parquet(os.path.join(root, n)).agg(F.count(F.lit(1)).alias("rows"))
+               SEED, AS_OF, out_root=load)
+    publish(spark, root, load, {n: os.path.join(load, n) for n in LOAD_ORDER})
+    parts = [spark.read.parquet(os.path.join(load, n)).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(n).alias("table"), "rows") for n in LOAD_ORDER]
     out = parts[0]
     for p in parts[1:]:
@@ -616,9 +619,15 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_landed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validates the landed tables, writes clean and quarantined rows; returns the counts."""
+    """Validates the landed tables and publishes clean and quarantined rows; returns the counts."""
     apply_job_conf(spark)
-    return ingest.ingest(spark, data_dir, new_work_dir(spark, "ingest"))
+    return ingest.ingest_and_publish(spark, data_dir, published_root(spark, "ingested", data_dir))
+
+
+def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes clean, consistent tables with the reports and verdicts computed from them."""
+    apply_job_conf(spark)
+    return refresh.refresh(spark, data_dir, published_root(spark, "refreshed", data_dir))
 
 
 # ---------------------------------------------------------------- streams

@@ -4,15 +4,13 @@ Each table is read with its declared schema (a file with missing or mistyped col
 is refused before anything is written), copies of a row are kept once, and every
 distinct row is tested against the NOT NULL, CHECK, enum and length rules in one pass.
 Rows breaking any rule go to a quarantine table together with the names of the rules
-they break; the rest form the new clean table.  Every load is written to a new folder,
-which supersedes the previous load without deleting it.  Parents are written before
+they break; the rest form the new clean table.  Every load is written to a new folder.
+:func:`ingest_and_publish` makes it the current one, in place of the previous load.  Parents are written before
 children.  Foreign keys do not quarantine (see the foreign-key check).
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +18,7 @@ from shopkeep.plans.quality import enum_test, length_test, rule_test
 from shopkeep.schema import (CHECK_RULES, ENUM_COLUMNS, LOAD_ORDER, MAX_LENGTHS, id_column,
                              not_null_columns)
 from shopkeep.sources import distinct_rows, load_table
+from shopkeep.sources.published import new_load, publish
 
 
 def broken_rules(table: str) -> Column:
@@ -32,12 +31,9 @@ def broken_rules(table: str) -> Column:
                     lambda x: x.isNotNull())
 
 
-def split_valid(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, quarantined rows with a ``broken_rules`` array)."""
-    tagged = df.withColumn("broken_rules", broken_rules(table))
-    bad = tagged.where(F.size("broken_rules") > 0)
-    good = tagged.where(F.size("broken_rules") == 0).drop("broken_rules")
-    return good, bad
+def split_valid(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean rows, quarantined rows) of rows tagged with their :func:`broken_rules`."""
+    return (tagged.where(F.size("broken_rules") == 0).drop("broken_rules"), tagged.where(F.size("broken_rules") > 0))
 
 
 def ingest(spark: SparkSession, data_dir: str, out_root: str,
@@ -50,15 +46,25 @@ def ingest(spark: SparkSession, data_dir: str, out_root: str,
     raw = {n: load_table(spark, data_dir, n) for n in names}
     stats = []
     for name in names:
-        distinct = distinct_rows(raw[name], id_column(name))
-        good, bad = split_valid(distinct, name)
-        clean_path = os.path.join(out_root, "clean", name)
-        bad_path = os.path.join(out_root, "quarantine", name)
-        bad.write.mode("errorifexists").parquet(bad_path)
-        good.write.mode("errorifexists").parquet(clean_path)
+        # Both outputs come from one pass over the distinct rows.
+        tagged = distinct_rows(raw[name], id_column(name)).withColumn("broken_rules", broken_rules(name)).persist()
+        try:
+            good, bad = split_valid(tagged)
+            bad.write.mode("errorifexists").parquet(f"{out_root}/quarantine/{name}")
+            good.write.mode("errorifexists").parquet(f"{out_root}/clean/{name}")
+        finally:
+            tagged.unpersist()
         rows_read = raw[name].count()
-        quarantined = spark.read.parquet(bad_path).count()
-        written = spark.read.parquet(clean_path).count()
+        quarantined, written = (spark.read.parquet(f"{out_root}/{part}/{name}").count() for part in ("quarantine", "clean"))
         stats.append((name, rows_read, rows_read - quarantined - written, quarantined, written))
     return spark.createDataFrame(
         stats, "table string, rows_read bigint, repeated bigint, quarantined bigint, written bigint")
+
+
+def ingest_and_publish(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """:func:`ingest` all tables and make the clean and quarantined ones the current load in ``root``."""
+    load = new_load(root)
+    report = ingest(spark, data_dir, load)
+    publish(spark, root, load, {n: f"{load}/clean/{n}" for n in LOAD_ORDER}
+            | {f"quarantine_{n}": f"{load}/quarantine/{n}" for n in LOAD_ORDER})
+    return report
