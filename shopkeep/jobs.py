@@ -124,7 +124,7 @@ def top_customers_by_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's stored total against succeeded minus refunded payments."""
+    """What each order owes against the money kept for it."""
     orders, payments = _t(spark, data_dir, "shop_orders", "payments")
     return reports.payment_reconciliation(orders, payments)
 
@@ -587,7 +587,7 @@ def cluster_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_job_conf(spark)
     lines = load_table(spark, data_dir, "order_lines")
     path = os.path.join(new_work_dir(spark, "cluster-lines"), "order_lines")
-    layout.cluster_by_key(lines, "product_id", path)
+    layout.cluster_by_key(lines, "product_id", path, row_id="line_id")
     return spark.read.parquet(path)
 
 

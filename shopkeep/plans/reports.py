@@ -218,21 +218,22 @@ def top_customers_by_orders(orders: DataFrame, k: int = 10) -> DataFrame:
 
 
 def payment_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each order's stored total against the money actually settled for it.
+    """What each order owes against the money kept for it.
 
-    settled = succeeded payments minus refunded ones (pending and failed attempts move
-    no money); outstanding = total − settled.  state is 'settled' when nothing is
-    outstanding, 'underpaid' when money is missing and 'overpaid' when too much was
-    taken.  Payments are reduced to one row per order before the join.
+    A payment is one row whose status changes, so only those that stand at 'succeeded' are
+    kept: a refunded one was given back, and pending or failed ones moved no money.  An order
+    owes its stored total, and nothing once it is cancelled.  outstanding = owed − settled; state is
+    'settled' when nothing is outstanding, 'underpaid' when money is missing and 'overpaid' when
+    some must be given back.  Payments are reduced to one row per order before the join.
     """
-    signed = (F.when(F.col("status") == "succeeded", F.col("amount"))
-              .when(F.col("status") == "refunded", -F.col("amount")))
+    kept = F.when(F.col("status") == "succeeded", F.col("amount"))
     per_order = payments.groupBy("order_id").agg(
-        F.sum(signed).alias("settled"), F.count(F.lit(1)).alias("attempts"))
+        F.sum(kept).alias("settled"), F.count(F.lit(1)).alias("attempts"))
     zero = F.lit(0).cast(SUM)
     out = orders.select("order_id", "status", "total").join(per_order, "order_id", "left")
     settled = F.coalesce(F.col("settled").cast(SUM), zero)
-    outstanding = (F.col("total") - settled).cast(SUM)
+    owed = F.when(F.col("status") == "cancelled", zero).otherwise(F.col("total").cast(SUM))
+    outstanding = (owed - settled).cast(SUM)
     return out.select(
         "order_id", "status", F.col("total").cast(SUM).alias("total"), settled.alias("settled"),
         outstanding.alias("outstanding"),
@@ -330,10 +331,11 @@ def products_bought_together(lines: DataFrame) -> DataFrame:
     counted = (pairs.join(per_product.select(F.col("product_id").alias("product_a"), F.col("n").alias("with_a")), "product_a")
                .join(per_product.select(F.col("product_id").alias("product_b"), F.col("n").alias("with_b")), "product_b")
                .crossJoin(F.broadcast(all_orders)))  # one row
+    number = lambda column: F.col(column).cast("double")  # products of counts may exceed an integer
     return counted.select(
         "product_a", "product_b", "orders", (F.col("orders") / F.col("with_a")).alias("a_to_b"),
         (F.col("orders") / F.col("with_b")).alias("b_to_a"),
-        (F.col("orders") * F.col("all_orders") / (F.col("with_a") * F.col("with_b"))).alias("lift"))
+        (number("orders") * number("all_orders") / (number("with_a") * number("with_b"))).alias("lift"))
 
 
 def status_durations(orders: DataFrame, updates: DataFrame) -> DataFrame:
@@ -350,11 +352,19 @@ def status_durations(orders: DataFrame, updates: DataFrame) -> DataFrame:
              .withColumn("until", F.lead("updated_at").over(in_order))
              .withColumn("micros", F.unix_micros("until") - F.unix_micros("updated_at")))
     hours = lambda micros: micros / F.lit(3.6e9)
-    return stays.groupBy("status", F.trunc("updated_at", "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("stays"), F.count("micros").alias("ended"),
-        hours(F.sum("micros") / F.count("micros")).alias("mean_hours"),
-        hours(F.expr("percentile_disc(0.5) within group (order by micros)")).alias("median_hours"),
-        hours(F.expr("percentile_disc(0.9) within group (order by micros)")).alias("p90_hours"))
+    # Equal durations are counted first, and running totals of the counts find the percentiles, so that no task
+    # holds all durations of a month.
+    group = ["status", "month"]
+    counts = stays.groupBy("status", F.trunc("updated_at", "month").alias("month"), "micros").agg(F.count(F.lit(1)).alias("n"))
+    sums = counts.groupBy(*group).agg(
+        F.sum("n").alias("stays"), F.coalesce(F.sum(F.when(F.col("micros").isNotNull(), F.col("n"))), F.lit(0)).alias("ended"),
+        F.sum(F.col("micros").cast("decimal(38,0)") * F.col("n")).alias("total"))
+    upto = running_total(counts.where("micros is not null"), "n", group, ["micros"], out="upto")
+    reached = lambda share: F.min(F.when(F.col("upto") >= F.ceil(F.col("ended") * F.lit(share).cast("decimal(3,2)")), F.col("micros")))
+    middle = upto.join(sums.select(*group, "ended"), group).groupBy(*group).agg(reached("0.5").alias("median"), reached("0.9").alias("p90"))
+    return sums.join(middle, group, "left").select(
+        *group, "stays", "ended", hours(F.col("total").cast("double") / F.col("ended")).alias("mean_hours"),
+        hours(F.col("median")).alias("median_hours"), hours(F.col("p90")).alias("p90_hours"))
 
 
 def order_line_facts(lines: DataFrame, orders: DataFrame, customers: DataFrame,
