@@ -26,6 +26,10 @@ LOOKUP_CUSTOMER_ID = 5
 LOOKUP_PRODUCT_ID = 3
 LOOKUP_CATEGORY_ID = 4
 HISTORY_ORDER_ID = 1
+# Tables looked up by two keys: the id of a row, the key that they are sorted by, and the other one.
+TWO_KEYS = [("order_lines", "line_id", "product_id", "order_id"), ("shop_orders", "order_id", "status", "customer_id")]
+TWO_KEY_LOOKUPS = {("order_lines", "order_id"): 2, ("order_lines", "product_id"): 55,
+                   ("shop_orders", "customer_id"): 123, ("shop_orders", "status"): "cancelled"}
 DELETE_CATEGORY_ID = 1
 TOP_K = 10
 PREVIEW_K = 20
@@ -341,7 +345,7 @@ def apply_movements_each(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply movements one by one; writes final stock and the rejected movements."""
     products, movements = _t(spark, data_dir, "products", "stock_movements")
     work = new_work_dir(spark, "movements-each")
-    applied = maintenance.apply_movements_each(products, movements)
+    applied = maintenance.apply_movements_each(products, movements, load_table(spark, data_dir, "stock_movements"))
     applied.write.mode("errorifexists").parquet(os.path.join(work, "applied"))
     applied = spark.read.parquet(os.path.join(work, "applied"))
     maintenance.final_balances(products, applied).write.mode("errorifexists").parquet(
@@ -600,6 +604,24 @@ def partition_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.read_partitioned(spark, path, TABLES["shop_orders"].fieldNames())
 
 
+def lookup_by_either_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes lines and orders ready for lookups by two keys each, and looks up rows by all four."""
+    apply_job_conf(spark)
+    work = new_work_dir(spark, "lookups")
+    found = []
+    for table, row_id, sorted_by, filtered_by in TWO_KEYS:
+        path = os.path.join(work, table)
+        layout.index_by_two_keys(load_table(spark, data_dir, table), sorted_by, filtered_by, path, row_id)
+        for column in (filtered_by, sorted_by):
+            rows = spark.read.parquet(path).where(F.col(column) == F.lit(TWO_KEY_LOOKUPS[table, column]))
+            rows = rows.dropDuplicates([row_id])
+            matches = os.path.join(work, f"{table}_by_{column}")
+            rows.write.mode("errorifexists").parquet(matches)
+            found.append(spark.read.parquet(matches).select(
+                F.lit(table).alias("table"), F.lit(column).alias("column"), F.col(row_id).alias("row_id")))
+    return found[0].unionByName(found[1]).unionByName(found[2]).unionByName(found[3])
+
+
 def append_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ledger up to a date, then append a later, overlapping batch twice."""
     (moves,) = _t(spark, data_dir, "stock_movements")

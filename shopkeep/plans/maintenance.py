@@ -110,13 +110,14 @@ def with_batch_verdict(per_product: DataFrame) -> DataFrame:
     return per_product.withColumn("accepted", F.lit(overdraws == 0))
 
 
-def apply_movements_each(products: DataFrame, movements: DataFrame) -> DataFrame:
+def apply_movements_each(products: DataFrame, movements: DataFrame,
+                         sample: DataFrame | None = None) -> DataFrame:
     """Apply every movement on its own, in movement_id order per product.
 
     An invalid movement (kind, quantity, missing product) or an exit that would take the
     balance below zero is rejected and changes nothing; later movements see the balance
     that rejection left.  One row per movement: movement_id, product_id, accepted,
-    balance after it (NULL for a missing product).
+    balance after it (NULL for a missing product).  ``sample`` may give the undistilled ledger, to cut large ones evenly.
     """
     known = products.select("product_id", F.col("stock").cast("bigint").alias("opening"),
                             F.lit(True).alias("known"))
@@ -129,7 +130,8 @@ def apply_movements_each(products: DataFrame, movements: DataFrame) -> DataFrame
         F.coalesce(delta.cast("bigint"), F.lit(0).cast("bigint")).alias("delta"),
         F.col("opening"), F.coalesce(F.col("known"), F.lit(False)).alias("known"),
         F.coalesce(valid, F.lit(False)).alias("valid"))
-    folded = guarded_fold(prepared)
+    ids = None if sample is None else sample.select(F.col("movement_id").alias("row_id"))
+    folded = guarded_fold(prepared, sample=ids)
     return folded.select(F.col("row_id").alias("movement_id"), F.col("key").alias("product_id"),
                          "accepted", "balance")
 

@@ -11,8 +11,8 @@ WITH l AS (SELECT DISTINCT * FROM order_lines),
        SELECT product_id, customer_id,
               CAST(1 + floor(CAST(('0x' || substr(md5('42:rating:' || CAST(line_id AS VARCHAR)), 1, 8)) AS BIGINT)
                              / 4294967296.0 * 5) AS SMALLINT) AS rating,
-              ['Great product', 'Works as described', 'Arrived late', 'Good value for money',
-               'Would not buy again', NULL][CAST(floor(CAST(('0x' || substr(md5('42:comment:' || CAST(line_id AS VARCHAR)), 1, 8)) AS BIGINT)
+              ['My daughter loves it', 'The box was dented', 'Smaller than I thought', 'Ordered a second one',
+               'Sent it back', NULL][CAST(floor(CAST(('0x' || substr(md5('42:comment:' || CAST(line_id AS VARCHAR)), 1, 8)) AS BIGINT)
                              / 4294967296.0 * 6) AS INTEGER) + 1] AS comment,
               ordered_at + to_seconds(CAST(floor(CAST(('0x' || substr(md5('42:reviewed:' || CAST(line_id AS VARCHAR)), 1, 8)) AS BIGINT)
                              / 4294967296.0 * 20 * 86400) AS BIGINT)) AS reviewed_at

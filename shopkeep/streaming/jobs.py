@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shopkeep.functions.money import line_amount
+from shopkeep.operators.fold import fold_run
 from shopkeep.schema import ORDER_STATUS, TABLES, not_null_columns
 
 def read_stream(spark: SparkSession, path: str, table: str,
@@ -63,9 +65,13 @@ def _batch_writer(root: str, split=None):
         if split is None:
             batch.write.mode("overwrite").parquet(os.path.join(root, f"batch_id={batch_id}"))
             return
-        for name, part in split(batch).items():
-            part.write.mode("overwrite").parquet(
-                os.path.join(root, name, f"batch_id={batch_id}"))
+        batch.persist()  # each output would run the batch and its state again
+        try:
+            for name, part in split(batch).items():
+                part.write.mode("overwrite").parquet(
+                    os.path.join(root, name, f"batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
     return write
 
 
@@ -148,29 +154,18 @@ GUARDED_STATE = T.StructType([
 
 
 def _guard(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Apply a product's movements of one micro-batch, all at once where none is rejected."""
     pdf = pd.concat(list(batches), ignore_index=True).sort_values("movement_id")
-    if state.exists:
-        balance, last_id = state.get
-    else:
-        balance, last_id = int(pdf["opening"].iloc[0]), None
-    out_acc, out_bal = [], []
-    for mid, kind, qty in zip(pdf["movement_id"].tolist(), pdf["kind"].tolist(),
-                              pdf["quantity"].tolist()):
-        ok = False
-        if last_id is None or mid > last_id:
-            last_id = mid
-            if kind == "in" and qty is not None and qty > 0:
-                balance += qty
-                ok = True
-            elif kind == "out" and qty is not None and qty > 0 and balance - qty >= 0:
-                balance -= qty
-                ok = True
-        out_acc.append(ok)
-        out_bal.append(balance)
-    state.update((balance, last_id))
-    yield pd.DataFrame({"movement_id": pdf["movement_id"].astype("int64"),
-                        "product_id": pdf["product_id"].astype("int64"),
-                        "accepted": out_acc, "balance": pd.array(out_bal, dtype="Int64")})
+    balance, last_id = state.get if state.exists else (int(pdf["opening"].iloc[0]), None)
+    ids = pdf["movement_id"].to_numpy(dtype="int64")
+    quantity = pdf["quantity"].fillna(0).to_numpy(dtype="int64")
+    valid = pdf["kind"].isin(["in", "out"]).to_numpy() & (quantity > 0)
+    if last_id is not None:
+        valid &= ids > last_id  # the others are late
+    accepted, balances, balance = fold_run(balance, np.where(pdf["kind"] == "in", quantity, -quantity), valid)
+    state.update((balance, int(ids[-1]) if last_id is None else max(last_id, int(ids[-1]))))
+    yield pd.DataFrame({"movement_id": ids, "product_id": pdf["product_id"].to_numpy(dtype="int64"),
+                        "accepted": accepted, "balance": pd.array(balances, dtype="Int64")})
 
 
 def guarded_stock_stream(source: DataFrame, products: DataFrame,
@@ -219,18 +214,17 @@ AUDIT_STATE = T.StructType([
 
 
 def _audit(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """The status changes among an order's writes of one micro-batch; late writes change nothing."""
     pdf = pd.concat(list(batches), ignore_index=True).sort_values("update_id")
     status, last_id = state.get if state.exists else (None, None)
-    rows = []
-    for uid, oid, new, at in zip(pdf["update_id"].tolist(), pdf["order_id"].tolist(),
-                                 pdf["status"].tolist(), pdf["recorded_at"].tolist()):
-        if last_id is not None and uid <= last_id:
-            continue
-        if status is not None and new != status:
-            rows.append((uid, oid, status, new, at))
-        status, last_id = new, uid
-    state.update((status, last_id))
-    yield pd.DataFrame(rows, columns=AUDIT_OUT.fieldNames())
+    if last_id is not None:
+        pdf = pdf[pdf["update_id"] > last_id]
+    if len(pdf):
+        state.update((pdf["status"].iloc[-1], int(pdf["update_id"].iloc[-1])))
+    old = pdf["status"].shift()
+    old.iloc[:1] = status
+    changes = pdf.assign(old_status=old)[old.notna() & (old != pdf["status"])]
+    yield changes.rename(columns={"status": "new_status", "recorded_at": "changed_at"})[AUDIT_OUT.fieldNames()]
 
 
 def status_audit_stream(source: DataFrame, orders: DataFrame,

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shopkeep.operators.fold import guarded_fold
+from shopkeep.operators.fold import guarded_fold, stretches
 from shopkeep.operators.ordered import dense_ids, previous_value, rank_desc, running_total
 
 
@@ -54,17 +54,19 @@ def test_rank_desc_equals_sql_rank(skewed, chunks):
     assert {r["id"]: r["r"] for r in got.collect()} == expected
 
 
-def test_guarded_fold_matches_python(spark):
+@pytest.mark.parametrize("chunks", [1, 9, 60])
+def test_guarded_fold_matches_python(spark, chunks):
     rng = random.Random(3)
-    rows, opening = [], {1: 5, 2: 0, 3: 50}
+    rows, opening = [], {1: 5, 2: 0, 3: 50, 5: -20, 6: 2000}
     for i in range(2000):
-        key = rng.choice([1, 1, 1, 2, 3, 4])  # key 4 has no opening balance
+        key = rng.choice([1, 1, 1, 2, 3, 4, 5, 6])  # key 4 has no opening balance
         rows.append((i, key, rng.randint(-9, 8), opening.get(key), key in opening,
                      rng.random() > 0.05))
     df = spark.createDataFrame(rows, "row_id bigint, key bigint, delta bigint, opening bigint, "
                                      "known boolean, valid boolean")
     got = {r["row_id"]: (r["accepted"], r["balance"])
-           for r in guarded_fold(df, num_partitions=3).collect()}
+           for r in guarded_fold(df, num_partitions=3, chunks=chunks).collect()}
+    assert len(got) == len(rows)
     bal = dict(opening)
     for row_id, key, delta, _, known, valid in rows:
         if not known:
@@ -76,6 +78,15 @@ def test_guarded_fold_matches_python(spark):
         assert got[row_id] == (ok, bal[key])
 
 
+def test_stretches_that_stay_above_zero_are_not_walked(spark):
+    # One key holds all rows.  Its balance only runs dry in the third of ten stretches.
+    rows = [(i, 7, -2 if 200 <= i < 300 else (3, -2)[i % 2], i // 100) for i in range(1000)]
+    df = spark.createDataFrame(rows, "row_id bigint, key bigint, delta bigint, chunk int")
+    inside = Window.partitionBy("key", "chunk").orderBy("row_id")
+    found = stretches(df.withColumn("local", F.sum("delta").over(inside)).withColumn("opening", F.lit(10).cast("bigint")))
+    assert [r.chunk for r in found.where("doubtful").collect()] == [2]
+
+
 def test_size_estimate_is_known_for_a_scan(spark, data_root):
     import os
     from shopkeep.operators.sizing import UNKNOWN, estimated_bytes
