@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopkeep.plans import generate, ingest, layout, maintenance, quality, refresh, reports
+from shopkeep.plans import decisions, generate, ingest, layout, maintenance, quality, refresh, reports
 from shopkeep.operators.sizing import share_if_large
 from shopkeep.schema import LOAD_ORDER, TABLES
 from shopkeep.session import apply_job_conf, new_work_dir
@@ -162,6 +162,26 @@ def status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.status_durations(orders, updates)
 
 
+def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores buying customers by how recently, how often and for how much they bought."""
+    return decisions.score_customers(*_t(spark, data_dir, "customers", "shop_orders", "order_lines"))
+
+
+def match_exits_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where stock left without a sale, or a sale without stock leaving, and what that cost."""
+    return decisions.match_exits_to_sales(*_t(spark, data_dir, "order_lines", "shop_orders", "stock_movements", "products"))
+
+
+def restock_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand of each product over the next four weeks, and the units to reorder."""
+    return decisions.restock_plan(*_t(spark, data_dir, "products", "order_lines", "shop_orders", "stock_movements"), as_of=AS_OF)
+
+
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products closest to what each customer has bought."""
+    return decisions.recommend_products(*_t(spark, data_dir, "customers", "products", "shop_orders", "order_lines"), k=TOP_K)
+
+
 def order_line_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the line-level fact table (order, customer, product, category) and returns it."""
     l, o, c, p, k = _t(spark, data_dir, "order_lines", "shop_orders", "customers", "products",
@@ -258,7 +278,7 @@ def check_type_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Child rows whose foreign key matches no parent, over the eleven declared edges."""
-    return quality.foreign_key_violations(_all_shared(spark, data_dir))
+    return quality.foreign_key_violations(_all(spark, data_dir, distinct=False))
 
 
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopkeep.functions import money
+from shopkeep.operators.joins import broadcast_if_small
 from shopkeep.plans.reports import reachable_categories
 from shopkeep.schema import (CHECK_RULES, ENUM_COLUMNS, FOREIGN_KEYS, LOAD_ORDER, MAX_LENGTHS,
                              TABLES, UNIQUE_KEYS, Rule, id_column, not_null_columns)
+from shopkeep.session import checkpoint_root
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -133,21 +135,24 @@ def unique_violations(raw_tables: dict[str, DataFrame]) -> DataFrame:
 def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """(child_table, child_column, row_id, missing_id) over the eleven declared edges.
 
-    Each edge is an anti-join of the child's non-null keys against the parent ids; the
-    parent side is only its id column, so it is small and may be broadcast.
+    One aggregate over the ids of all parents and all references to them finds the ids that are
+    missing.  It counts equal references within each task first, and copies of rows do no harm.  The missing ids are few as a rule, so the
+    child tables are only filtered by them, and only rows found that way are freed of copies.
     """
+    edges = [fk for fk in FOREIGN_KEYS if fk.child in tables and fk.parent in tables]
+    named = lambda fk, column, held: (F.lit(fk.parent).alias("parent"), F.col(column).cast("bigint").alias("ref"), F.lit(held).alias("held"))
+    ids = _union([tables[fk.child].select(*named(fk, fk.column, False)) for fk in edges]
+                 + [tables[fk.parent].select(*named(fk, id_column(fk.parent), True)) for fk in {fk.parent: fk for fk in edges}.values()])
+    checkpoint_root(ids.sparkSession)  # every edge reads the missing ids
+    missing = (ids.where("ref is not null").groupBy("parent", "ref").agg(F.max("held").alias("held"))
+               .where("not held").drop("held").checkpoint(eager=True))
     parts = []
-    for fk in FOREIGN_KEYS:
-        if fk.child not in tables or fk.parent not in tables:
-            continue
-        child = tables[fk.child].where(F.col(fk.column).isNotNull()).select(
-            F.col(id_column(fk.child)).alias("row_id"), F.col(fk.column).alias("ref"))
-        parent = tables[fk.parent].select(F.col(id_column(fk.parent)).alias("ref"))
-        missing = child.join(parent, "ref", "left_anti")
-        parts.append(missing.select(
+    for fk in edges:
+        absent = broadcast_if_small(missing.where(F.col("parent") == fk.parent).select("ref"))
+        child = tables[fk.child].select(F.col(id_column(fk.child)).cast("bigint").alias("row_id"), F.col(fk.column).cast("bigint").alias("ref"))
+        parts.append(child.join(absent, "ref").dropDuplicates(["row_id"]).select(
             F.lit(fk.child).alias("child_table"), F.lit(fk.column).alias("child_column"),
-            F.col("row_id").cast("bigint").alias("row_id"),
-            F.col("ref").cast("bigint").alias("missing_id")))
+            "row_id", F.col("ref").alias("missing_id")))
     return _union(parts)
 
 
