@@ -715,3 +715,10 @@ def stream_landed_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _stream_job(spark, data_dir, "stream-landed-movements")
     return streams.stream_landed_movements(
         spark, os.path.join(data_dir, "stock_movements.parquet"), out)
+
+
+def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams orders, lines and status writes into the sales of each day."""
+    out = _stream_job(spark, data_dir, "stream-daily-sales")
+    names = ["shop_orders", "order_lines", "status_updates"]
+    return streams.stream_daily_sales(spark, {n: os.path.join(data_dir, f"{n}.parquet") for n in names}, out)

@@ -94,9 +94,12 @@ def _snapshots(spark: SparkSession, root: str):
     return snaps.where(F.col("covers") == last).drop("covers"), last
 
 
-def _latest(spark: SparkSession, root: str, key: str, cols: list[str]) -> DataFrame:
-    """The newest emitted row per key: the last snapshot plus the batches after it."""
+def _latest(spark: SparkSession, root: str, key: str, cols: list[str],
+            before: int | None = None) -> DataFrame:
+    """The newest emitted row per key: the last snapshot plus the batches after it (and before ``before``)."""
     changes = spark.read.parquet(root).select(key, *cols, "batch_id")
+    if before is not None:
+        changes = changes.where(F.col("batch_id") < before)
     snapshot, covers = _snapshots(spark, root)
     if snapshot is not None:
         changes = snapshot.unionByName(changes.where(F.col("batch_id") > covers))
@@ -299,3 +302,70 @@ def stream_landed_movements(spark: SparkSession, source_path: str, out_dir: str,
          os.path.join(out_dir, "checkpoint"))
     return spark.read.parquet(os.path.join(root, "ledger")).select(
         *TABLES["stock_movements"].fieldNames())
+
+
+# ------------------------------------------------------------ daily sales
+
+def order_sales_stream(orders: DataFrame, lines: DataFrame, updates: DataFrame) -> DataFrame:
+    """What each order adds to its day at present: order_id, day, orders (0 or 1) and revenue.
+
+    The three streams become one stream of facts about orders, so one aggregate keeps all that is known of
+    an order, in whatever order it arrives.  An order is emitted again whenever it changes.
+    """
+    def facts(source: DataFrame, kind: str, **columns) -> DataFrame:
+        empty = {"ordered_at": "timestamp", "stored": "string", "amount": "decimal(20,2)",
+                 "write": "struct<updated_at: timestamp, update_id: bigint, status: string>"}
+        return source.select(F.lit(kind).alias("kind"), F.col(source.columns[0]).alias("row_id"), "order_id",
+                             *(columns.get(c, F.lit(None)).cast(t).alias(c) for c, t in empty.items()))
+
+    valid = updates.where(F.col("status").isin(*ORDER_STATUS))
+    known = (facts(orders, "order", ordered_at=F.col("ordered_at"), stored=F.col("status"))
+             .unionByName(facts(lines, "line", amount=line_amount()))
+             .unionByName(facts(valid, "write", write=F.struct("updated_at", "update_id", "status")))
+             .dropDuplicates(["kind", "row_id"]))
+    per_order = known.groupBy("order_id").agg(
+        F.max("ordered_at").alias("ordered_at"), F.max("stored").alias("stored"),
+        F.sum("amount").alias("amount"), F.max("write").alias("write"))
+    counts = F.coalesce(F.col("write.status"), F.col("stored")) != "cancelled"
+    return per_order.where(F.col("ordered_at").isNotNull()).select(
+        "order_id", F.to_date("ordered_at").alias("day"), counts.cast("bigint").alias("orders"),
+        F.when(counts, F.coalesce("amount", F.lit(0))).otherwise(F.lit(0)).cast("decimal(20,2)").alias("revenue"))
+
+
+def _daily_sales_writer(root: str):
+    """foreachBatch sink that takes back what changed orders added before, and emits the new totals of their days.
+
+    It reads batches before its own only, so a replayed batch gives the same totals.
+    """
+    changed, totals = os.path.join(root, "orders"), os.path.join(root, "days")
+    sums = ["orders", "revenue"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        own = os.path.join(changed, f"batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(own)
+        new = spark.read.parquet(own)
+        old = _latest(spark, changed, "order_id", ["day", *sums], before=batch_id).join(
+            new.select("order_id"), "order_id", "left_semi")
+        parts = new.select("day", *sums).unionByName(old.select("day", *((-F.col(c)).alias(c) for c in sums)))
+        try:
+            before = _latest(spark, totals, "day", sums, before=batch_id)
+            parts = parts.unionByName(before.join(new.select("day").distinct(), "day", "left_semi").select("day", *sums))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # no day has been written yet
+                raise
+        parts.groupBy("day").agg(*(F.sum(c).cast(new.schema[c].dataType).alias(c) for c in sums)).write.mode(
+            "overwrite").parquet(os.path.join(totals, f"batch_id={batch_id}"))
+    return write
+
+
+def stream_daily_sales(spark: SparkSession, paths: dict[str, str], out_dir: str,
+                       files_per_batch: int | None = None) -> DataFrame:
+    """Run (or resume) the daily sales stream; returns orders and revenue of each day.
+
+    ``paths`` has the files of ``shop_orders``, ``order_lines`` and ``status_updates``.
+    """
+    sources = [read_stream(spark, paths[t], t, files_per_batch) for t in ("shop_orders", "order_lines", "status_updates")]
+    _run(order_sales_stream(*sources), "update", _daily_sales_writer(out_dir), os.path.join(out_dir, "checkpoint"))
+    compact_changes(spark, os.path.join(out_dir, "orders"), "order_id", ["day", "orders", "revenue"])
+    return compact_changes(spark, os.path.join(out_dir, "days"), "day", ["orders", "revenue"])

@@ -11,7 +11,7 @@ from tests.sqlcompare import compare, duck_connection
 
 ORDERED_JOBS = ["stock_balance_history", "audit_from_updates", "assign_ids", "product_ranking",
                 "apply_movement_batch", "gen_order_lines", "derive_payments", "derive_reviews",
-                "assign_random_parent"]
+                "assign_random_parent", "apply_movements_each", "score_customers", "status_durations"]
 
 
 @pytest.fixture()

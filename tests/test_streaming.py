@@ -6,8 +6,10 @@ import shutil
 import pytest
 
 from shopkeep.plans import maintenance
+from shopkeep.plans.sql import reference_sql
 from shopkeep.sources import load_distinct, load_table
 from shopkeep.streaming import jobs as streams
+from tests.sqlcompare import duck_connection, rows_of
 
 
 def split_files(spark, data_dir, table, key, parts, root):
@@ -110,3 +112,19 @@ def test_bounded_dedup_state_gives_the_same_ledger(spark, data_dir, scratch):
     exact_out = os.path.join(scratch, "exact")
     exact = streams.stream_landed_movements(spark, os.path.join(scratch, "watched"), exact_out)
     assert as_set(got) == as_set(exact)
+
+
+def test_daily_sales_take_back_what_is_cancelled(spark, data_dir, scratch):
+    """Lines land before their orders, and status writes in reverse; a restart lies in between."""
+    files, paths = {}, {}
+    for table, key in (("order_lines", "line_id"), ("shop_orders", "order_id"), ("status_updates", "update_id")):
+        files[table] = split_files(spark, data_dir, table, key, 3, scratch)
+        paths[table] = os.path.join(scratch, "watched", table)
+    files["status_updates"].reverse()
+    out = os.path.join(scratch, "out")
+    for landed in ({"order_lines": 3, "shop_orders": 1, "status_updates": 1}, {"order_lines": 3, "shop_orders": 3, "status_updates": 3}):
+        for table, upto in landed.items():
+            stage(files[table], upto, paths[table])
+        got = streams.stream_daily_sales(spark, paths, out, 1)
+    expected = duck_connection(data_dir).sql(reference_sql("stream_daily_sales")).fetchall()
+    assert rows_of(got.collect()) == rows_of(expected)
