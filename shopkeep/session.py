@@ -2,13 +2,14 @@
 
 Jobs that write tables or cut lineage use the folder named by ``spark.checkpoint.dir``.
 On a cluster that setting points at shared storage; it is read from the session and
-never overridden.  Only when it is unset (a laptop, a test) is a fresh local folder
-created and registered.
+never overridden.  Only on a single machine (a laptop, a test) may it be unset; a fresh local folder
+is then created and registered.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -57,7 +58,7 @@ def apply_job_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, registering a local one only when none is set."""
+    """The shared checkpoint folder; on a single machine, a new local one if none is set."""
     try:
         sc = spark.sparkContext
     except Exception:
@@ -73,6 +74,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not configured and sc is not None:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if sc is not None and not re.match(r"local($|\[)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="shopkeep-ckpt-")
         try:
             spark.conf.set("spark.checkpoint.dir", configured)
