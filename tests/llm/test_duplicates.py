@@ -113,3 +113,13 @@ def test_repeated_lines_equal_brute_force(spark):
     assert expected[-1] == "" and expected != texts
     assert got[5].lines == "x" and got[5].found.total == len(texts[5].split("\n"))
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_repeated_lines_of_very_long_documents(spark):
+    block = [words(10 * i, 10) for i in range(7)]
+    same, mixed = "again and again\n" * 100_000, "\n".join([*block, *(f"line {i}" for i in range(100_000)), *block])
+    got = [r.text for r in remove_repeated_lines(documents(spark, [same, mixed, mixed])).orderBy("doc_id").collect()]
+    # Every window of lines but the first occurs earlier, one line further up.
+    assert got[0].count("again and again") == 1 and got[0].endswith("\n")
+    assert got[1] == mixed.removesuffix("\n" + "\n".join(block))
+    assert got[2] == ""
