@@ -10,6 +10,8 @@ compared with the earliest equal ones, and those that match are put together to
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -18,6 +20,14 @@ from shopkeep.llm.tables import written
 from shopkeep.operators.joins import broadcast_if_small
 
 
+def _count_words(line: Column) -> Column:
+    """Number of words of a line.  Single spaces, which separate nearly all words, are counted without a pattern."""
+    other = [F.contains(line, F.lit(gap)) for gap in ("  ", "\t", "\x0b", "\f", "\r")]
+    plain = ~reduce(Column.__or__, other, line.startswith(" ") | line.endswith(" ") | (line == ""))
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
+    return F.when(plain, spaces + 1).otherwise(F.regexp_count(line, F.lit(WORD))).cast("long")
+
+
 def repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Runs of lines to delete from each document: ``id``, ``first`` and ``last`` (line numbers from 0).
 
@@ -25,10 +35,9 @@ def repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
     occurs earlier: in a document with a smaller id, or further up in the same one.  Runs of a document don't
     overlap.  Documents that lose nothing are left out.
     """
-    words = F.coalesce(F.regexp_count("line", F.lit(WORD)), F.lit(0)).cast("long")
     lines = (
         docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col).cast("string"), "\n", -1)).alias("at", "line"))
-        .select("id", "at", words.alias("words"), F.xxhash64("line").alias("hash"))
+        .select("id", "at", _count_words(F.col("line")).alias("words"), F.xxhash64("line").alias("hash"))
         .where("words > 0")  # blank lines neither make nor break a run
     )
     by_place = Window.partitionBy("id").orderBy("at")
@@ -50,7 +59,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
             window(back, F.min("at").over(back), F.col("at"), F.col("end") - F.min("start").over(back)).alias("back"))
         .select("id", F.explode(F.array_compact(F.array("onward", "back"))).alias("w")).select("id", "w.*"))
 
-    position = F.struct("id", "selected")
+    position = F.xxhash64("id", "selected")
     shared = windows.groupBy("print").agg(F.min(position).alias("low"), F.max(position).alias("high")).where("low < high")
     near = windows.join(broadcast_if_small(shared.select("print")), "print", "left_semi")
     place = F.struct("id", "first")

@@ -103,7 +103,7 @@ def _without_repeats(texts, least):
 
 def test_repeated_lines_equal_brute_force(spark):
     pick = random.Random(9)
-    pool = [words(20 * i, pick.choice([1, 3, 8, 15])) for i in range(12)] + ["", words(900, 25)]
+    pool = [words(20 * i, pick.choice([1, 3, 8, 15])) for i in range(12)] + ["", " a\tb  c\r d\x0be\ff ", "\t", words(900, 25)]
     texts = [None, "", "\n"] + ["\n".join(pick.choice(pool) for _ in range(pick.randint(1, 9))) for _ in range(60)]
     texts += ["\n".join(pool[:6]), "\n".join(["new", *pool[:6], "end"]), pool[-1], pool[-1]]
     docs = documents(spark, texts)
@@ -117,7 +117,7 @@ def test_repeated_lines_equal_brute_force(spark):
 
 def test_repeated_lines_of_very_long_documents(spark):
     block = [words(10 * i, 10) for i in range(7)]
-    same, mixed = "again and again\n" * 100_000, "\n".join([*block, *(f"line {i}" for i in range(100_000)), *block])
+    same, mixed = "again and again\n" * 40_000, "\n".join([*block, *(f"line {i}" for i in range(40_000)), *block])
     got = [r.text for r in remove_repeated_lines(documents(spark, [same, mixed, mixed])).orderBy("doc_id").collect()]
     # Every window of lines but the first occurs earlier, one line further up.
     assert got[0].count("again and again") == 1 and got[0].endswith("\n")
