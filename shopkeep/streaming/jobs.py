@@ -1,7 +1,7 @@
 """Structured Streaming twins of the ledger, stock and audit upkeep jobs.
 
 Each job reads a table's files as a stream with the declared schema, keeps its state in
-the checkpoint folder and writes every micro-batch through ``foreachBatch`` into a
+the checkpoint folder or among its results, and writes every micro-batch through ``foreachBatch`` into a
 folder named after the batch id, overwriting it.  A batch replayed after a failure
 therefore rewrites the same folder instead of adding rows twice, and a restart from the
 checkpoint resumes after the last committed batch.
@@ -29,6 +29,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shopkeep.functions.money import line_amount
 from shopkeep.operators.fold import fold_run
+from shopkeep.operators.ordered import previous_value
 from shopkeep.schema import ORDER_STATUS, TABLES, not_null_columns
 
 def read_stream(spark: SparkSession, path: str, table: str,
@@ -208,37 +209,49 @@ def stream_guarded_stock(spark: SparkSession, source_path: str, products: DataFr
 
 # ------------------------------------------------------------ status audit
 
-AUDIT_OUT = T.StructType([
-    T.StructField("update_id", T.LongType()), T.StructField("order_id", T.LongType()),
-    T.StructField("old_status", T.StringType()), T.StructField("new_status", T.StringType()),
-    T.StructField("changed_at", T.TimestampType())])
-AUDIT_STATE = T.StructType([
-    T.StructField("status", T.StringType()), T.StructField("last_id", T.LongType())])
+AUDIT_COLUMNS = ["update_id", "order_id", "old_status", "new_status", "changed_at"]
 
 
-def _audit(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """The status changes among an order's writes of one micro-batch; late writes change nothing."""
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("update_id")
-    status, last_id = state.get if state.exists else (None, None)
-    if last_id is not None:
-        pdf = pdf[pdf["update_id"] > last_id]
-    if len(pdf):
-        state.update((pdf["status"].iloc[-1], int(pdf["update_id"].iloc[-1])))
-    old = pdf["status"].shift()
-    old.iloc[:1] = status
-    changes = pdf.assign(old_status=old)[old.notna() & (old != pdf["status"])]
-    yield changes.rename(columns={"status": "new_status", "recorded_at": "changed_at"})[AUDIT_OUT.fieldNames()]
+def status_writes_stream(source: DataFrame, orders: DataFrame,
+                         dedup_within: str | None = None) -> DataFrame:
+    """Distinct status writes with an exact label, for orders that exist."""
+    return (drop_copies(source, "update_id", dedup_within)
+            .where(F.col("status").isin(*ORDER_STATUS))
+            .join(orders.select("order_id").distinct(), "order_id")
+            .select("update_id", "order_id", "status", "recorded_at"))
 
 
-def status_audit_stream(source: DataFrame, orders: DataFrame,
-                        dedup_within: str | None = None) -> DataFrame:
-    """Audit rows for status changes; the order's last status is keyed state."""
-    valid = (drop_copies(source, "update_id", dedup_within)
-             .where(F.col("status").isin(*ORDER_STATUS))
-             .join(orders.select("order_id").distinct(), "order_id")
-             .select("update_id", "order_id", "status", "recorded_at"))
-    return valid.groupBy("order_id").applyInPandasWithState(
-        _audit, AUDIT_OUT, AUDIT_STATE, "append", GroupStateTimeout.NoTimeout)
+def _status_audit_writer(root: str):
+    """foreachBatch sink that appends the status changes among a batch's writes.
+
+    Each batch leaves the last write of its orders, with which later batches compare.  It reads
+    batches before its own only, so a replayed batch gives the same rows.  Late writes change nothing.
+    """
+    writes, last, audit = (os.path.join(root, name) for name in ("writes", "last_writes", "order_audit"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        own = os.path.join(writes, f"batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(own)
+        new = spark.read.parquet(own)
+        found = previous_value(new.withColumn("write", F.struct("status", "update_id")), "write",
+                               ["order_id"], ["update_id"], out="previous")
+        old_status = F.col("previous.status")
+        if batch_id > 0:
+            before = _latest(spark, last, "order_id", ["status", "update_id"], before=batch_id).select(
+                "order_id", F.col("status").alias("last_status"), F.col("update_id").alias("last_id"))
+            in_time = F.col("last_id").isNull() | (F.col("update_id") > F.col("last_id"))
+            new = new.join(before, "order_id", "left").where(in_time)
+            found = found.join(before, "order_id", "left").where(in_time)
+            old_status = F.when(F.col("last_id").isNull() | (F.col("previous.update_id") > F.col("last_id")),
+                                old_status).otherwise(F.col("last_status"))
+        found.withColumn("old_status", old_status).where("old_status <> status").select(
+            "update_id", "order_id", "old_status", F.col("status").alias("new_status"),
+            F.col("recorded_at").alias("changed_at")).write.mode("overwrite").parquet(
+            os.path.join(audit, f"batch_id={batch_id}"))
+        new.groupBy("order_id").agg(F.max_by("status", "update_id").alias("status"), F.max("update_id").alias("update_id")).write.mode(
+            "overwrite").parquet(os.path.join(last, f"batch_id={batch_id}"))
+    return write
 
 
 def stream_status_audit(spark: SparkSession, source_path: str, orders: DataFrame,
@@ -246,10 +259,10 @@ def stream_status_audit(spark: SparkSession, source_path: str, orders: DataFrame
                         dedup_within: str | None = None) -> DataFrame:
     """Run (or resume) the status-audit stream; returns the appended audit table."""
     src = read_stream(spark, source_path, "status_updates", files_per_batch)
-    root = os.path.join(out_dir, "order_audit")
-    _run(status_audit_stream(src, orders, dedup_within), "append", _batch_writer(root),
+    _run(status_writes_stream(src, orders, dedup_within), "append", _status_audit_writer(out_dir),
          os.path.join(out_dir, "checkpoint"))
-    return spark.read.parquet(root).select(*AUDIT_OUT.fieldNames())
+    compact_changes(spark, os.path.join(out_dir, "last_writes"), "order_id", ["status", "update_id"])
+    return spark.read.parquet(os.path.join(out_dir, "order_audit")).select(*AUDIT_COLUMNS)
 
 
 # ------------------------------------------------------------ order totals

@@ -2,11 +2,14 @@
 
 import os
 import shutil
+from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import GroupedData
 
 from shopkeep.plans import maintenance
 from shopkeep.plans.sql import reference_sql
+from shopkeep.schema import TABLES
 from shopkeep.sources import load_distinct, load_table
 from shopkeep.streaming import jobs as streams
 from tests.sqlcompare import duck_connection, rows_of
@@ -82,6 +85,32 @@ def test_status_audit_stream_equals_batch(spark, data_dir, scratch):
     assert as_set(got) == as_set(batch)
 
 
+def test_status_audit_calls_no_function_for_each_order(spark, scratch, monkeypatch):
+    """Spark's own operators find the changes, over batches with copies, late writes and orders unseen before."""
+    def refuse(*args, **kwargs):
+        raise AssertionError("a Python function would run once for each order")
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", refuse)
+    at = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    batches = [
+        [(1, 10, "pending"), (4, 10, "paid"), (4, 10, "paid"), (5, 20, "pending"), (6, 20, "pending")],
+        [(4, 10, "paid"), (3, 10, "cancelled"), (7, 10, "paid"), (8, 10, "shipped"), (9, 30, "paid")],
+        [(2, 20, "cancelled"), (10, 30, "shipped"), (11, 10, "shipped"), (12, 99, "paid"), (13, 99, "shipped")],
+        [(14, 20, "paid"), (15, 10, "delivered"), (16, 10, "lost")]]
+    watched = os.path.join(scratch, "watched")
+    orders = spark.createDataFrame([(10,), (20,), (30,)], "order_id bigint")
+    spark.conf.set("shopkeep.chunk.minBytes", "0")  # as for large batches
+    try:
+        for n, rows in enumerate(batches):
+            spark.createDataFrame([(*row, at, at) for row in rows], TABLES["status_updates"]).coalesce(1).write.mode("append").parquet(watched)
+            if n != 1:  # the second and third land together
+                got = streams.stream_status_audit(spark, watched, orders, os.path.join(scratch, "out"), 1)
+    finally:
+        spark.conf.unset("shopkeep.chunk.minBytes")
+    assert sorted(tuple(r)[:4] for r in got.collect()) == [
+        (4, 10, "pending", "paid"), (8, 10, "paid", "shipped"), (10, 30, "paid", "shipped"),
+        (14, 20, "pending", "paid"), (15, 10, "shipped", "delivered")]
+
+
 def test_order_totals_stream_equals_recompute(spark, data_dir, scratch):
     out = os.path.join(scratch, "out")
     orders = load_distinct(spark, data_dir, "shop_orders")
