@@ -18,6 +18,7 @@ from shopkeep.operators.joins import broadcast_if_small
 from shopkeep.operators.ordered import dense_ids, previous_value, running_total
 from shopkeep.plans.reports import counted_movements
 from shopkeep.schema import DEFAULTS, ORDER_STATUS, TABLES
+from shopkeep.sources import distinct_rows
 
 
 def _ts(value) -> F.Column:
@@ -267,26 +268,31 @@ def delete_orders_cascade(tables: dict[str, DataFrame], keys: DataFrame):
 
     Lines, payments and status writes cascade; stock exits are detached (order_id set
     to NULL) and their stock is not given back.  Returns (new tables, affected rows).
+
+    Rows are matched with ``keys`` first and freed of copies afterwards, so the affected rows come
+    from a few matches, not from whole tables, and few keys meet the tables without sorting them.
     """
-    k = keys.select("order_id").distinct()
+    k = broadcast_if_small(keys.select("order_id").distinct())
     new = dict(tables)
     affected = []
     for name, rid in [("shop_orders", "order_id"), ("order_lines", "line_id"),
                       ("payments", "payment_id"), ("status_updates", "update_id")]:
         df = tables[name]
-        gone = df.join(k, "order_id", "left_semi")
+        gone = df.join(k, "order_id", "left_semi").select(rid).distinct()
         affected.append(gone.select(F.lit(name).alias("table"), F.col(rid).alias("row_id"),
                                     F.lit("deleted").alias("action")))
-        new[name] = df.join(k, "order_id", "left_anti")
+        new[name] = distinct_rows(df.join(k, "order_id", "left_anti"), rid)
     moves = tables["stock_movements"]
-    hit = k.select(F.col("order_id").alias("k_order"), F.lit(True).alias("hit"))
-    marked = moves.join(hit, moves["order_id"] == hit["k_order"], "left")
-    affected.append(marked.where("hit").select(
+    tied = moves.where(F.col("order_id").isNotNull())
+    affected.append(tied.join(k, "order_id", "left_semi").select("movement_id").distinct().select(
         F.lit("stock_movements").alias("table"), F.col("movement_id").alias("row_id"),
         F.lit("detached").alias("action")))
-    new["stock_movements"] = marked.withColumn(
-        "order_id", F.when(F.col("hit"), F.lit(None).cast("bigint")).otherwise(F.col("order_id"))
-    ).select(*moves.columns)
+    hit = k.select(F.col("order_id").alias("k_order"))
+    left = tied.join(hit, tied["order_id"] == hit["k_order"], "left").withColumn(
+        "order_id", F.when(F.col("k_order").isNull(), F.col("order_id"))).select(*moves.columns)
+    # Movements without an order skip the join, where they would all meet in one task.
+    new["stock_movements"] = distinct_rows(
+        left.unionByName(moves.where(F.col("order_id").isNull())), "movement_id")
     out = affected[0]
     for part in affected[1:]:
         out = out.unionByName(part)

@@ -171,6 +171,17 @@ def test_deleting_an_order_detaches_its_stock_exits(spark, t):
     assert moved[31] is None and len(moved) == 5
 
 
+def test_purge_takes_rows_with_copies_and_sorts_no_table_to_match_them(t):
+    """Copies count once; movements without an order stay, and whole tables are not sorted to find a few keys."""
+    twice = {name: df.unionByName(df) for name, df in t.items()}
+    new, affected = maintenance.delete_orders_cascade(twice, twice["shop_orders"].where("order_id = 4").select("order_id"))
+    assert sorted(tuple(r)[:2] for r in affected.collect()) == [("order_lines", 4), ("order_lines", 5), ("shop_orders", 4)]
+    assert sorted(r["line_id"] for r in new["order_lines"].collect()) == [1, 2, 3]
+    assert sorted(r["movement_id"] for r in new["stock_movements"].collect()) == [11, 12, 13, 14]
+    for df in (affected, *new.values()):
+        assert "SortMergeJoin" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_status_merge_is_idempotent(t):
     once = maintenance.current_order_status(t["shop_orders"], t["status_updates"])
     assert {r["order_id"]: r["status"] for r in once.collect()}[5] == "shipped"
