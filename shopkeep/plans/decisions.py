@@ -9,10 +9,13 @@ from shopkeep.functions.money import line_amount
 from shopkeep.operators.ordered import rank_desc
 from shopkeep.operators.sizing import share_if_large
 from shopkeep.plans.maintenance import reconcile_stock
+from shopkeep.session import checkpoint_root
 
 WEEK = 7 * 86400 * 1_000_000  # microseconds
 # Weights of the newest week that the forecast chooses from.
 ALPHAS = [i / 10 for i in range(1, 10)]
+# Places of each list of close products that are looked at first, to find how close a recommendation must be.
+HEAD = 3
 
 
 def score_customers(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -83,13 +86,26 @@ def restock_plan(products: DataFrame, lines: DataFrame, orders: DataFrame, movem
         "product_id", "demand", "stock", F.greatest(F.ceil(F.round(F.col("demand") - F.col("stock"), 6)), F.lit(0)).cast("bigint").alias("to_order"))
 
 
+def _block(place: Column) -> Column:
+    """Blocks of a list in which each is as long as all before it: places 1 to 32, 33 to 64, 65 to 128 and so on."""
+    return F.length(F.bin(F.shiftright(place - 1, 4)))
+
+
+def _unbought(near: DataFrame, bought: DataFrame, *best: Column) -> DataFrame:
+    """One row for each customer and product in ``near`` that is not in ``bought``, with the aggregates ``best``."""
+    return near.groupBy("customer_id", "product_id").agg(*best).join(bought, ["customer_id", "product_id"], "left_anti")
+
+
 def recommend_products(customers: DataFrame, products: DataFrame, orders: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` products on sale that are closest to what each customer has bought, and the purchase that suggests each.
 
-    Two products are close if many of the orders with either hold both.  Of the products near a purchase, only the closest
-    ``k`` and as many more as the customer has bought can be among the best ``k``, so the others never meet the customer.
+    Two products are close if many of the orders with either hold both.  Each product has a list of the others, closest first.
+    Two bounds keep most of a list from meeting a customer, and neither loses a recommendation: only the closest ``k`` and
+    as many more as the customer has bought can be among the best ``k``, and so can only products at least as close as the
+    ``k``-th best found at the heads of the lists.  Lists are joined block by block, so the long ones aren't read to their end.
     """
-    held = share_if_large(lines.select("order_id", "product_id").distinct())
+    checkpoint_root(lines.sparkSession)
+    held = lines.select("order_id", "product_id").distinct().checkpoint()  # read five times
     count = held.groupBy("product_id").agg(F.count(F.lit(1)).cast("double").alias("n"))
     pairs = held.select("order_id", F.col("product_id").alias("because_id")).join(held, "order_id").where("because_id <> product_id")
     pairs = pairs.groupBy("because_id", "product_id").agg(F.count(F.lit(1)).cast("double").alias("both"))
@@ -97,14 +113,24 @@ def recommend_products(customers: DataFrame, products: DataFrame, orders: DataFr
     close = (pairs.join(on_sale, "product_id", "left_semi").join(count, "product_id")
              .join(count.select(F.col("product_id").alias("because_id"), F.col("n").alias("n_because")), "because_id")
              .select("because_id", "product_id", (F.col("both") * F.col("both") / (F.col("n") * F.col("n_because"))).alias("score")))
-    close = close.withColumn("place", F.row_number().over(Window.partitionBy("because_id").orderBy(F.desc("score"), "product_id")))
+    place = F.row_number().over(Window.partitionBy("because_id").orderBy(F.desc("score"), "product_id"))
+    close = share_if_large(close.withColumn("place", place).withColumn("block", _block(F.col("place"))))
 
     known = orders.join(customers.select("customer_id"), "customer_id", "left_semi").select("order_id", "customer_id")
     bought = share_if_large(known.join(held, "order_id").select("customer_id", "product_id").distinct())
-    reach = bought.groupBy("customer_id").agg((F.count(F.lit(1)) + k).alias("reach"))
-    near = bought.withColumnRenamed("product_id", "because_id").join(reach, "customer_id").join(close, "because_id").where("place <= reach")
-    best = near.groupBy("customer_id", "product_id").agg(F.min(F.struct((-F.col("score")).alias("order"), "because_id")).alias("best"))
-    new = best.join(bought, ["customer_id", "product_id"], "left_anti")
+    because = bought.withColumnRenamed("product_id", "because_id")
+
+    heads = _unbought(because.join(close.where(F.col("place") <= HEAD), "because_id"), bought, F.max("score").alias("score"))
+    nth = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score")))
+    least = heads.withColumn("nth", nth).where(F.col("nth") == k).select("customer_id", F.col("score").alias("least"))
+
+    reach = bought.groupBy("customer_id").agg((F.count(F.lit(1)) + k).alias("reach")).join(least, "customer_id", "left")
+    # A list is asked for no more blocks than it has.
+    blocks = close.groupBy("because_id").agg(F.max("place").alias("length"))
+    asked = because.join(reach, "customer_id").join(blocks, "because_id").withColumn(
+        "block", F.explode(F.sequence(F.lit(1), _block(F.least("reach", "length")))))
+    near = asked.join(close, ["because_id", "block"]).where("place <= reach and (least is null or score >= least)")
+    new = _unbought(near, bought, F.min(F.struct((-F.col("score")).alias("order"), "because_id")).alias("best"))
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("best.order", "product_id")).cast("int")
     return new.withColumn("rank", rank).where(F.col("rank") <= k).select(
         "customer_id", "rank", "product_id", (-F.col("best.order")).alias("score"), "best.because_id")
